@@ -55,6 +55,7 @@ def ranked_scan(
     rank_col: str = "rank",
     size_col: str | None = "group_rows",
     num_ranges: int | None = None,
+    totals: bool = False,
 ) -> DataFrame:
     """Add a 1-based rank, running sums and the group size to every row.
 
@@ -62,7 +63,8 @@ def ranked_scan(
     rows equal in every order key may take either of their ranks.
     ``sums`` maps output names to expressions summed from the first row of the
     group to the current one, inclusive. ``size_col`` receives the number of
-    rows of the row's group.
+    rows of the row's group; with ``totals`` each sum's group total is added
+    as ``<name>_total``.
     """
     sums = dict(sums or {})
     spark = df.sparkSession
@@ -89,6 +91,7 @@ def ranked_scan(
         F.coalesce(F.sum(_CNT).over(before), F.lit(0)).alias("_rs_off_cnt"),
         *[F.sum(f"_rs_tot_{n}").over(before).alias(f"_rs_off_{n}") for n in sums],
         F.sum(_CNT).over(whole).alias("_rs_n"),
+        *[F.sum(f"_rs_tot_{n}").over(whole).alias(f"_rs_all_{n}") for n in sums],
     )
     if stats.count() <= BROADCAST_ROWS:
         offsets = F.broadcast(offsets)
@@ -100,6 +103,7 @@ def ranked_scan(
         (F.col("_rs_off_cnt") + F.row_number().over(within)).cast("long").alias(rank_col),
         *[_add_offset(f"_rs_off_{n}", F.sum(f"_rs_in_{n}").over(running)).alias(n) for n in sums],
         *([F.col("_rs_n").cast("long").alias(size_col)] if size_col else []),
+        *([F.col(f"_rs_all_{n}").alias(f"{n}_total") for n in sums] if totals else []),
     )
 
 
@@ -113,10 +117,13 @@ def value_ranks(
 ) -> DataFrame:
     """Distinct values per group with their count and the rows strictly before.
 
-    Returns (group..., value, cnt, cum_before, cum, group_rows); groups rows by
-    value first, so heavy ties become one row.
+    Returns (group..., value, cnt, cum_before, cum, group_rows), group_rows being
+    the number of rows of the group; groups rows by value first, so heavy ties
+    become one row.
     """
     counts = df.groupBy(*partition_by, value_col).agg(F.count(F.lit(1)).alias("cnt"))
     order = F.col(value_col).desc() if descending else F.col(value_col).asc()
-    scanned = ranked_scan(counts, [order], partition_by, sums={"cum": F.col("cnt")}, rank_col="_vr_rank")
-    return scanned.withColumn("cum_before", F.col("cum") - F.col("cnt")).drop("_vr_rank")
+    scanned = ranked_scan(counts, [order], partition_by, sums={"cum": F.col("cnt")}, rank_col="_vr_rank",
+                          size_col=None, totals=True)
+    return (scanned.withColumn("cum_before", F.col("cum") - F.col("cnt"))
+            .withColumnRenamed("cum_total", "group_rows").drop("_vr_rank"))
