@@ -30,4 +30,9 @@ def write_table(
     if fmt == "csv":
         reader = reader.schema(df.schema).option("header", str(header).lower())
     stored = reader.load(path)
-    return stored.select(*[stored[f"`{f.name}`"].cast(f.dataType).alias(f.name) for f in df.schema.fields])
+    types = {f.name: f.dataType for f in stored.schema.fields}
+    return stored.select(*[
+        stored[f"`{f.name}`"] if types[f.name].simpleString() == f.dataType.simpleString()
+        else stored[f"`{f.name}`"].cast(f.dataType).alias(f.name)
+        for f in df.schema.fields
+    ])
