@@ -26,29 +26,33 @@ def build_session(master: str | None = None, app_name: str = "churnlens", **conf
     return builder.getOrCreate()
 
 
+def warehouse_dir(spark: SparkSession) -> str:
+    """Spark's warehouse folder, the cluster's shared table location."""
+    return spark.conf.get("spark.sql.warehouse.dir")
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared folder named by spark.checkpoint.dir; an error if unset.
+    """The shared folder for reliable checkpoints.
 
-    Reliable checkpoints must live on storage every executor can reach, so the
-    jobs never invent a machine-local folder themselves.
+    Uses spark.checkpoint.dir when the session names one. Otherwise a
+    ``_checkpoints`` folder under the warehouse folder is set, which is shared
+    storage on a cluster; no machine-local temporary folder is ever invented.
     """
     path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        path = spark.conf.get("spark.checkpoint.dir", None)
-        if path:
-            spark.sparkContext.setCheckpointDir(path)
-            path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set; set it to a folder shared by the cluster")
-    return path
+    if path:
+        return path
+    path = spark.conf.get("spark.checkpoint.dir", None) or os.path.join(warehouse_dir(spark), "_checkpoints")
+    spark.sparkContext.setCheckpointDir(path)
+    return spark.sparkContext.getCheckpointDir()
 
 
 def output_dir(spark: SparkSession) -> str:
-    """Root folder for the tables the jobs write (spark.churnlens.output.dir)."""
-    path = spark.conf.get(OUTPUT_DIR_KEY, None)
-    if not path:
-        raise RuntimeError(f"{OUTPUT_DIR_KEY} is not set; set it to the folder that receives job outputs")
-    return path
+    """Root folder for the tables the jobs write.
+
+    spark.churnlens.output.dir when set, else a ``churnlens`` folder under the
+    warehouse folder.
+    """
+    return spark.conf.get(OUTPUT_DIR_KEY, None) or os.path.join(warehouse_dir(spark), "churnlens")
 
 
 def output_path(spark: SparkSession, *parts: str) -> str:
