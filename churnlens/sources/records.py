@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnlens.functions.columns import DECIMAL_PATTERN, INTEGER_PATTERN, utrim
+from churnlens.session import checkpoint_dir
 
 # The record contract: required text, number and whole-number fields, then
 # the optional service fields (text, absent or null).
@@ -129,9 +130,10 @@ def validate(df: DataFrame, keep: tuple[str, ...] = ("request_id",), payload: st
     """The extracted fields plus ``customer_id``, ``is_valid`` and ``reasons`` for every row."""
     body = with_body(df, payload, keep)
     extracted = [c for c in body.columns if c not in keep]
-    return body.select(
+    checked = body.select(
         *keep, *extracted, text_value("customerID").alias("customer_id"), _violations().alias("reasons"),
     ).withColumn("is_valid", F.size("reasons") == 0)
+    return settled(checked)
 
 
 def validation_report(df: DataFrame, payload: str = "payload") -> DataFrame:
@@ -155,3 +157,15 @@ def normalized_records(df: DataFrame, keep: tuple[str, ...] = ("request_id",), p
     if raw_flags:
         cols += [text_value(f).alias(f"{f}_text") for f in FLAGS]
     return checked.select(*cols)
+
+
+def settled(df: DataFrame) -> DataFrame:
+    """Checkpoint checked records into the shared checkpoint folder.
+
+    The validation rules form a large expression tree. Cutting the lineage
+    before any filter on the verdict keeps the optimizer from inferring
+    constraints over that tree (which can exhaust the driver's memory), and
+    a retried stage does not parse every body again.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
