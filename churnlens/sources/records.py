@@ -147,7 +147,12 @@ def normalized_records(df: DataFrame, keep: tuple[str, ...] = ("request_id",), p
 
     With ``raw_flags`` the four flag fields' text is kept as ``<name>_text``.
     """
-    checked = validate(df, keep, payload).where("is_valid")
+    return normalize_checked(validate(df, keep, payload), keep, raw_flags)
+
+
+def normalize_checked(checked: DataFrame, keep: tuple[str, ...] = ("request_id",), raw_flags: bool = False) -> DataFrame:
+    """:func:`normalized_records` of requests already run through :func:`validate`."""
+    checked = checked.where("is_valid")
     cols = [*keep, F.col("customer_id")]
     cols += [lenient_number(f).alias(f) for f in REQUIRED_NUMBER]
     cols += [lenient_whole("SeniorCitizen").alias("SeniorCitizen")]

@@ -31,7 +31,7 @@ def score_batch(batch: DataFrame, model: TR.Ensemble) -> tuple[DataFrame, DataFr
     """(decisions for the valid requests, invalid requests with reasons) of one batch of requests."""
     checked = R.validate(batch, REQUEST_COLUMNS)
     rejected = checked.where(~F.col("is_valid")).select(*REQUEST_COLUMNS, "reasons")
-    records = R.normalized_records(batch, raw_flags=True)
+    records = R.normalize_checked(checked, ("request_id",), raw_flags=True)
     return recommendations(records, model), rejected
 
 
