@@ -57,13 +57,21 @@ def customer_features(customers: DataFrame) -> TR.FeatureFn:
     return TR.feature_resolver(numbers, texts)
 
 
-def _valid_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.normalized_records(_requests(spark, data_dir), raw_flags=True)
+REQUEST_COLUMNS = ("request_id", "received_at", "endpoint", "payload")
 
 
-def _quarantine(spark: SparkSession, data_dir: str, name: str) -> None:
-    checked = R.validate(_requests(spark, data_dir), ("request_id", "received_at", "endpoint", "payload"))
-    rejected = checked.where(~F.col("is_valid")).select("request_id", "received_at", "endpoint", "payload", "reasons")
+def _checked(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every request with its extracted fields and verdict, validated (and checkpointed) once per job."""
+    return R.validate(_requests(spark, data_dir), REQUEST_COLUMNS)
+
+
+def _valid_records(spark: SparkSession, data_dir: str, checked: DataFrame | None = None) -> DataFrame:
+    checked = _checked(spark, data_dir) if checked is None else checked
+    return R.normalize_checked(checked, ("request_id",), raw_flags=True)
+
+
+def _quarantine(spark: SparkSession, checked: DataFrame, name: str) -> None:
+    rejected = checked.where(~F.col("is_valid")).select(*REQUEST_COLUMNS, "reasons")
     write_table(rejected, output_path(spark, name, "quarantine"))
 
 
@@ -76,11 +84,10 @@ def scan_json_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every request checked against the record contract; valid records and the quarantine written."""
-    requests = _requests(spark, data_dir)
-    report = R.validation_report(requests)
-    write_table(R.normalized_records(requests), output_path(spark, "validated", "valid"))
-    _quarantine(spark, data_dir, "validated")
-    return report
+    checked = _checked(spark, data_dir)
+    write_table(R.normalize_checked(checked), output_path(spark, "validated", "valid"))
+    _quarantine(spark, checked, "validated")
+    return checked.select("request_id", "customer_id", "is_valid", "reasons")
 
 
 def normalize_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,9 +118,10 @@ def _risk(records: DataFrame, model: TR.Ensemble) -> Column:
 
 def predict_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Churn probability of every valid request under the fixed churn model; invalid ones quarantined."""
-    records = _valid_records(spark, data_dir)
+    checked = _checked(spark, data_dir)
+    records = _valid_records(spark, data_dir, checked)
     model = _model(spark, data_dir, CHURN_MODEL)
-    _quarantine(spark, data_dir, "predict_risk")
+    _quarantine(spark, checked, "predict_risk")
     return records.select("request_id", "customer_id", _risk(records, model).alias("churn_probability"),
                           F.lit(model.version).alias("model_version"))
 
@@ -132,9 +140,10 @@ def recommendations(records: DataFrame, model: TR.Ensemble, value: float = VALUE
 
 def recommend_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each valid request and decide whether contacting is worth its cost; written."""
-    records = _valid_records(spark, data_dir)
+    checked = _checked(spark, data_dir)
+    records = _valid_records(spark, data_dir, checked)
     model = _model(spark, data_dir, CHURN_MODEL)
-    _quarantine(spark, data_dir, "recommendations")
+    _quarantine(spark, checked, "recommendations")
     return write_table(recommendations(records, model), output_path(spark, "recommendations", "actions"))
 
 
