@@ -186,3 +186,20 @@ def retrain_churn_models(spark: SparkSession, data_dir: str) -> DataFrame:
     churn = fit_churn_model(spark, data_dir)
     fit_uplift_models(spark, data_dir)
     return churn["metrics"].withColumn("model_version", F.lit(CHURN_VERSION))
+
+
+# Run diagnostics -------------------------------------------------------------
+
+def held_out_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact ROC AUC of the saved churn model on the held-out test split, with the split's size."""
+    model, meta = _trained_churn_model(spark, data_dir)
+    test = _split_features(spark, data_dir).where(F.col("split") == "test")
+    scored = ML.positive_probability(model, test).withColumn("model_version", F.lit(meta["version"]))
+    auc = M.roc_auc(scored, group="model_version", score="probability_1", label=LABEL)
+    return auc.select("model_version", F.lit("test").alias("split"), "rows", "positives", "auc")
+
+
+def run_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The run log: one row per metric, parameter and artifact of every logged training run."""
+    _trained_churn_model(spark, data_dir)
+    return spark.read.parquet(output_path(spark, "run_log"))
