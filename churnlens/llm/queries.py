@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnlens.llm import exact_dedup, mixing, sharding, simhash
+from churnlens.llm import exact_dedup, mixing, sharding, simhash, toxicity
 from churnlens.session import output_path
 from churnlens.sources.tables import read_table
 
@@ -36,3 +36,14 @@ def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def simhash_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents whose fingerprints over three-word shingles differ in at most two bits."""
     return simhash.simhash_groups(read_table(spark, data_dir, "documents"), shingle=3, max_bits=2)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document, learned from four fifths of the labels; the rest is held out."""
+    docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    taught = labels.where(~held_out & F.col("toxic").isNotNull()).select("doc_id", "toxic")
+    model = toxicity.fit_toxicity(docs.select("doc_id", "text").join(taught, "doc_id"))
+    return toxicity.score_toxicity(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "worst_word"
+    )
