@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnlens.llm import exact_dedup, mixing, sharding, simhash, toxicity
+from churnlens.llm import exact_dedup, language, mixing, packing, sharding, simhash, toxicity
 from churnlens.session import output_path
 from churnlens.sources.tables import read_table
 
@@ -47,3 +48,25 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return toxicity.score_toxicity(docs, model).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "worst_word"
     )
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents packed into sequences of 2048 tokens, related documents together.
+
+    The vocabulary is the file byte_bpe_50k.json in the folder named by TOKENIZER_DIR.
+    """
+    return packed_digest(read_table(spark, data_dir, "documents"))
+
+
+def packed_digest(docs: DataFrame) -> DataFrame:
+    """The pieces of the packed documents with a checksum of their ids."""
+    pieces = packing.pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), F.col("tokens").alias("doc_tokens"), "sequence_id", "offset")
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document, learned from three quarters of the labelled ones; the rest is held out."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    model = language.fit_languages(docs.where(~held_out).select("text", "lang"))
+    return language.identify_languages(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")

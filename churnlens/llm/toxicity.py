@@ -269,30 +269,55 @@ def _score_words(words: DataFrame, model: ToxicityModel) -> DataFrame:
     return words.mapInArrow(run, "word string, margin double")
 
 
+def _judge(model: ToxicityModel):
+    """A function from texts to their scores and worst words; it remembers words."""
+    known: dict[str, float] = {}
+
+    def judge(texts: list[str | None]) -> tuple[np.ndarray, list[str | None]]:
+        found = [words_of(text or "") for text in texts]
+        if len(known) > _CACHE:
+            known.clear()
+        new = list(set().union(*found).difference(known))
+        for at in range(0, len(new), 50_000):
+            some = new[at : at + 50_000]
+            known.update(zip(some, model.margins(some).tolist()))
+        worst = [max(words, key=lambda w: (known[w], w)) if words else None for words in found]
+        return model.probability(np.array([known[w] if w else -50.0 for w in worst])), worst
+
+    return judge
+
+
 def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per row of ``docs``: (id, score, worst_word).
 
     ``score`` is the probability from 0 to 1 that the text is toxic, taken from
-    its worst word, wherever that stands. Null texts and texts without letters
+    its worst word, wherever that stands. Null texts and texts without words
     have the lowest score and no worst word. Repeated rows come out repeated;
-    ids are passed on as they are.
+    ids are passed on as they are. An empty table gives an empty result.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)  # a fixed 4 MB
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: dict[str, float] = {}
+        judge = _judge(shared.value)
         for batch in batches:
-            found = [words_of(text or "") for text in batch.column(1).to_pylist()]
-            if len(known) > _CACHE:
-                known = {}
-            new = list(set().union(*found).difference(known))
-            for at in range(0, len(new), 50_000):
-                some = new[at : at + 50_000]
-                known.update(zip(some, shared.value.margins(some).tolist()))
-            worst = [max(words, key=lambda w: (known[w], w)) if words else None for words in found]
-            margins = np.array([known[w] if w else -np.inf for w in worst])
-            scores = shared.value.probability(np.maximum(margins, -50))
+            scores, worst = judge(batch.column(1).to_pylist())
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(scores, pa.float64()), pa.array(worst, pa.string())], names=["id", "score", "worst_word"])
 
     rows = docs.select(docs[id_col].cast("long").alias("id"), docs[text_col].cast("string").alias("text"))
     return rows.mapInArrow(run, "id long, score double, worst_word string").withColumnRenamed("id", id_col)
+
+
+def drop_toxic(docs: DataFrame, model: ToxicityModel, text_col: str = "text", limit: float = 0.5) -> DataFrame:
+    """``docs`` without the texts that score ``limit`` or more; all columns stay, whatever their names."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)  # a fixed 4 MB
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        judge = _judge(shared.value)
+        for batch in batches:
+            clean = judge(batch.column(0).to_pylist())[0] < limit
+            yield pa.RecordBatch.from_arrays([batch.column(1).filter(pa.array(clean))], names=["document"])
+
+    columns = F.struct(*[docs[c].alias(f"c{i}") for i, c in enumerate(docs.columns)])
+    rows = docs.select(docs[text_col].cast("string").alias("text"), columns.alias("document"))
+    kept = rows.mapInArrow(run, rows.select("document").schema)
+    return kept.select(*[F.col(f"document.c{i}").alias(c) for i, c in enumerate(docs.columns)])
