@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnlens.llm import exact_dedup, language, mixing, packing, sharding, simhash, toxicity
+from churnlens.llm import chat, exact_dedup, language, mixing, packing, sharding, simhash, toxicity, vectors
 from churnlens.session import output_path
 from churnlens.sources.tables import read_table
 
@@ -70,3 +70,13 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
     model = language.fit_languages(docs.where(~held_out).select("text", "lang"))
     return language.identify_languages(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def chat_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training texts of all conversations that aren't the beginning of a longer one."""
+    return chat.render_conversations(read_table(spark, data_dir, "conversations"))
+
+
+def embedding_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of vectors of the same label that are linked at cosine 0.98 or more."""
+    return vectors.near_vectors(read_table(spark, data_dir, "embeddings"), least=0.98)
