@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnlens.llm import chat, exact_dedup, language, mixing, packing, sharding, simhash, toxicity, vectors
+from churnlens.llm import chat, exact_dedup, html_text, language, mixing, packing, sharding, simhash, toxicity, vectors
 from churnlens.session import output_path
 from churnlens.sources.tables import read_table
 
@@ -80,3 +80,8 @@ def chat_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def embedding_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of vectors of the same label that are linked at cosine 0.98 or more."""
     return vectors.near_vectors(read_table(spark, data_dir, "embeddings"), least=0.98)
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visible text of every web page."""
+    return html_text.extract_text(read_table(spark, data_dir, "pages"))
