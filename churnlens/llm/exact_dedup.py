@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 
 from churnlens.session import checkpoint_dir
 
+SPLITTER_LETTERS = 64
 _RUN_FIELDS = T.StructType([
     T.StructField("first", T.BooleanType()), T.StructField("edge", T.BooleanType()),
     T.StructField("run_keep", T.LongType()), T.StructField("run_size", T.LongType()),
@@ -87,9 +88,11 @@ def _sorted_runs(rows: DataFrame, keep: str) -> DataFrame:
         raise ValueError("keep must be 'smallest' or 'largest'")
     spark = rows.sparkSession
     checkpoint_dir(spark)
-    order = [F.col("norm"), F.col("id").asc_nulls_last() if keep == "smallest" else F.col("id").desc_nulls_last()]
+    # Splitters go through the driver, so they hold the first letters and a hash of the text, not all of it.
+    front = [F.substring("norm", 1, SPLITTER_LETTERS), F.xxhash64("norm")]
+    last = F.col("id").asc_nulls_last() if keep == "smallest" else F.col("id").desc_nulls_last()
     ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = rows.repartitionByRange(ranges, *order).sortWithinPartitions(*order)
+    ordered = rows.repartitionByRange(ranges, *front, last).sortWithinPartitions(*front, "norm", last)
     ordered = ordered.select(*rows.columns, F.sha2("norm", 256).alias("digest"), F.spark_partition_id().alias("part"))
     fields = [f for f in ordered.schema if f.name != "norm"]
     runs = ordered.mapInArrow(_runs, T.StructType(fields + _RUN_FIELDS.fields)).checkpoint()
