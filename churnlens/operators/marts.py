@@ -36,23 +36,23 @@ def _is_text(df: DataFrame, c: str) -> bool:
 
 def _strict_money(df: DataFrame, c: str) -> F.Column:
     """Text or number as decimal(18,3), rounded half up; null stays null."""
-    if _is_text(df, c):
-        return utrim(quoted(c)).try_cast(MONEY)
-    return quoted(c).cast(MONEY)
+    value = utrim(quoted(c)) if _is_text(df, c) else quoted(c)
+    return value.try_cast(MONEY)
 
 
 def _cast_fails(df: DataFrame, c: str) -> F.Column:
-    """A non-null text value that is not a decimal number (numbers always cast)."""
-    if not _is_text(df, c):
-        return F.lit(False)
-    return quoted(c).isNotNull() & ~utrim(quoted(c)).rlike(DECIMAL_PATTERN)
+    """A non-null value that is not a decimal number or too large for decimal(18,3)."""
+    fails = _strict_money(df, c).isNull()
+    if _is_text(df, c):
+        fails = fails | ~utrim(quoted(c)).rlike(DECIMAL_PATTERN)
+    return quoted(c).isNotNull() & fails
 
 
 def stage_customers(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Strict staging: (staged rows, quarantined rows with a reason).
 
     Blank text becomes null first; a row whose TotalCharges or MonthlyCharges
-    holds something other than a decimal number is quarantined.
+    holds something other than a decimal number that fits is quarantined.
     """
     clean = blank_to_null(raw)
     fails = _cast_fails(clean, "TotalCharges") | _cast_fails(clean, "MonthlyCharges")

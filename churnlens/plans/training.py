@@ -9,7 +9,11 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,11 +39,19 @@ def _customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, CUSTOMERS)
 
 
-def _features(spark: SparkSession, data_dir: str) -> DataFrame:
-    features, _ = FE.engineer_features(_customers(spark, data_dir))
+def _features(spark: SparkSession, data_dir: str, customers: DataFrame | None = None) -> DataFrame:
+    """Features of ``customers``, by default the export as it is."""
+    features, _ = FE.engineer_features(_customers(spark, data_dir) if customers is None else customers)
     return features
 
 
+def _content_id(spark: SparkSession, data_dir: str) -> str:
+    """Changes with the customer export, so that a model is only reused for the rows it was trained on."""
+    customers = _customers(spark, data_dir)
+    row = customers.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*[quoted(c) for c in customers.columns]).cast("decimal(38,0)"))).first()
+    return f"{row[0]}:{row[1]}"
+
+
 def _labelled(df: DataFrame) -> DataFrame:
     return df.withColumn("y", churn_flag(quoted("Churn")))
 
@@ -66,11 +78,17 @@ def uplift_arm_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Churn model -------------------------------------------------------------------
 
-def _split_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    features = _features(spark, data_dir)
+def _split_features(spark: SparkSession, data_dir: str, customers: DataFrame | None = None) -> DataFrame:
+    features = _features(spark, data_dir, customers)
     return ML.stratified_split(features, LABEL, SPLIT_SHARES, "train", key=["account_id"])
 
 
+def _at_once(jobs: list[Callable]) -> list:
+    """Results of jobs that run side by side; boosting leaves most cores idle between its many short jobs."""
+    with ThreadPoolExecutor(len(jobs)) as pool:
+        return [f.result() for f in [pool.submit(inheritable_thread_target(job)) for job in jobs]]
+
+
 def log_run(spark: SparkSession, model_type: str, metrics: dict[str, float], artifacts: dict[str, str],
             params: dict[str, object]) -> DataFrame:
     """Append one run (numeric metrics, parameters, artifact paths) to the run log table."""
@@ -93,32 +111,33 @@ def _validation_report(scored: DataFrame, version: str) -> DataFrame:
     return report.select("metric", "value")
 
 
-def fit_churn_model(spark: SparkSession, data_dir: str, params: ML.TreeParams = ML.CHURN_PARAMS) -> dict:
-    """Split, fit, evaluate on the validation rows, save and log; returns the run summary."""
-    split = ML.settle(_split_features(spark, data_dir))
+def fit_churn_model(spark: SparkSession, data_dir: str, params: ML.TreeParams = ML.CHURN_PARAMS,
+                    customers: DataFrame | None = None) -> dict:
+    """Split, fit, evaluate on the validation rows, save and log; returns the run summary.
+
+    Trains on ``customers``, by default the export as it is.
+    """
+    split = ML.settle(_split_features(spark, data_dir, customers))
     numeric, text = ML.feature_columns(split, NOT_FEATURES + ["split"])
     pipeline = ML.churn_pipeline(numeric, text, LABEL, params)
     model = pipeline.fit(split.where(F.col("split") == "train"))
     valid = split.where(F.col("split") == "valid")
     report = write_table(_validation_report(ML.positive_probability(model, valid), CHURN_VERSION),
-                         output_path(spark, "models", "churn_validation_metrics"))
+                         output_path(spark, "models", "churn_validation_metrics", uuid.uuid4().hex))
     metrics = {r["metric"]: r["value"] for r in report.collect()}
     path = output_path(spark, "models", "churn")
-    ML.save_model(model, path, CHURN_VERSION, [*numeric, *text], {"data_dir": data_dir})
+    ML.save_model(model, path, CHURN_VERSION, [*numeric, *text],
+                  {"trained_on": _content_id(spark, data_dir), "cleaned": customers is not None})
     log_run(spark, "GBTClassifier", metrics, {"model": path}, vars(params))
     return {"path": path, "metrics": report}
 
 
 def _trained_churn_model(spark: SparkSession, data_dir: str):
-    path = output_path(spark, "models", "churn")
-    try:
-        model, meta = ML.load_model(spark, path)
-        if meta.get("data_dir") == data_dir:
-            return model, meta
-    except Exception:
-        pass
-    fit_churn_model(spark, data_dir)
-    return ML.load_model(spark, path)
+    """The saved model of this export, trained now if there is none."""
+    path, match = output_path(spark, "models", "churn"), {"trained_on": _content_id(spark, data_dir), "cleaned": False}
+    if ML.find_model(spark, path, **match) is None:
+        fit_churn_model(spark, data_dir)
+    return ML.load_model(spark, path, **match)
 
 
 def train_churn_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -150,23 +169,26 @@ def validation_loss_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Uplift models ------------------------------------------------------------------
 
-def fit_uplift_models(spark: SparkSession, data_dir: str, params: ML.TreeParams = ML.UPLIFT_PARAMS) -> DataFrame:
-    """Fit one model per arm on its training rows and score every row with both."""
-    features = _features(spark, data_dir)
+def fit_uplift_models(spark: SparkSession, data_dir: str, params: ML.TreeParams = ML.UPLIFT_PARAMS,
+                      customers: DataFrame | None = None) -> DataFrame:
+    """Fit one model per arm on its training rows, both at once, and score every row with both."""
+    features = _features(spark, data_dir, customers)
     split = ML.settle(ML.stratified_split(features, LABEL, UPLIFT_SHARES, "train", key=["account_id"]))
     numeric, text = ML.feature_columns(split, NOT_FEATURES + ["split"])
     train = split.where(F.col("split") == "train")
+    arms = (("treated", 1, TREATED_VERSION), ("control", 0, CONTROL_VERSION))
+    fitted = _at_once([partial(ML.churn_pipeline(numeric, text, LABEL, params).fit, train.where(F.col("treatment") == value))
+                       for _, value, _ in arms])
     models = {}
-    for arm, value, version in (("treated", 1, TREATED_VERSION), ("control", 0, CONTROL_VERSION)):
-        model = ML.churn_pipeline(numeric, text, LABEL, params).fit(train.where(F.col("treatment") == value))
+    for (arm, _, version), model in zip(arms, fitted):
         path = output_path(spark, "models", f"uplift_{arm}")
-        ML.save_model(model, path, version, [*numeric, *text], {"data_dir": data_dir})
+        ML.save_model(model, path, version, [*numeric, *text], {"trained_on": _content_id(spark, data_dir)})
         models[arm] = (model, path)
     scored = ML.positive_probability(models["treated"][0], split, "p_treated")
     scored = ML.positive_probability(models["control"][0], scored, "p_control")
     out = scored.select("account_id", "split", F.col("treatment").cast("int"), F.col(LABEL).cast("int").alias("y"),
                         "p_treated", "p_control", (F.col("p_treated") - F.col("p_control")).alias("uplift"))
-    stored = write_table(out, output_path(spark, "models", "uplift_evaluation"))
+    stored = write_table(out, output_path(spark, "models", "uplift_evaluation", uuid.uuid4().hex))
     log_run(spark, "TwoModelUplift", {}, {arm: path for arm, (_, path) in models.items()}, vars(params))
     return stored
 
@@ -181,10 +203,10 @@ def retrain_churn_models(spark: SparkSession, data_dir: str) -> DataFrame:
     customers = _customers(spark, data_dir)
     model, cleaned = fit_clean(customers, ["SeniorCitizen", "tenure", "MonthlyCharges", "TotalCharges", "treatment"],
                                "customerID", numeric_text=["TotalCharges"])
-    write_table(cleaned, output_path(spark, "retrain", "clean_customers"))
+    customers = write_table(cleaned, output_path(spark, "retrain", uuid.uuid4().hex, "clean_customers"))
     write_table(model.to_frame(spark), output_path(spark, "retrain", "clean_fitted"))
-    churn = fit_churn_model(spark, data_dir)
-    fit_uplift_models(spark, data_dir)
+    churn, _ = _at_once([partial(fit_churn_model, spark, data_dir, customers=customers),
+                         partial(fit_uplift_models, spark, data_dir, customers=customers)])
     return churn["metrics"].withColumn("model_version", F.lit(CHURN_VERSION))
 
 

@@ -75,9 +75,15 @@ def number_value(field: str) -> Column:
 
 
 def whole_value(field: str) -> Column:
-    """The field when it is a JSON number without fraction, as int; else null."""
+    """The field when it is a JSON number without fraction, as int; null otherwise and when too large."""
     d = F.col(f"_d_{field}")
-    return F.when(_is_number(_kind(field)) & (d == F.floor(d)), d.cast("int"))
+    return F.when(_is_number(_kind(field)) & (d % 1 == 0), d.try_cast("int"))
+
+
+def is_whole(field: str) -> Column:
+    """Whether the field is a whole number of any size, or a string holding one."""
+    text = (_kind(field) == "STRING") & utrim(F.col(f"_s_{field}")).rlike(INTEGER_PATTERN)
+    return F.coalesce(_is_number(_kind(field)) & (F.col(f"_d_{field}") % 1 == 0), F.lit(False)) | F.coalesce(text, F.lit(False))
 
 
 def lenient_number(field: str) -> Column:
@@ -118,7 +124,7 @@ def _violations() -> Column:
         elif f in REQUIRED_NUMBER:
             bad = ~present | lenient_number(f).isNull()
         elif f in REQUIRED_WHOLE:
-            bad = ~present | lenient_whole(f).isNull()
+            bad = ~present | ~is_whole(f)
         else:
             bad = present & (kind != "STRING")
         checks.append(F.when(F.coalesce(bad, F.lit(True)), F.lit(f)))

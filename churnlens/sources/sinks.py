@@ -26,13 +26,9 @@ def write_table(
     if fmt == "csv":
         writer = writer.option("header", str(header).lower())
     writer.save(path)
-    reader = df.sparkSession.read.format(fmt)
+    # With the written schema, partition values keep their type: the text "01" stays "01".
+    reader = df.sparkSession.read.format(fmt).schema(df.schema)
     if fmt == "csv":
-        reader = reader.schema(df.schema).option("header", str(header).lower())
+        reader = reader.option("header", str(header).lower())
     stored = reader.load(path)
-    types = {f.name: f.dataType for f in stored.schema.fields}
-    return stored.select(*[
-        stored[f"`{f.name}`"] if types[f.name].simpleString() == f.dataType.simpleString()
-        else stored[f"`{f.name}`"].cast(f.dataType).alias(f.name)
-        for f in df.schema.fields
-    ])
+    return stored.select(*[stored[f"`{name}`"] for name in df.columns])
