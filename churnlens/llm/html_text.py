@@ -23,7 +23,7 @@ _ATTRIBUTE = re.compile(r"""([^\s=/>"']+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>]+))?""
 _HIDING = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 RAW = frozenset("script style textarea title iframe noembed xmp".split())
-UNSEEN = frozenset("head script style template noscript iframe noembed datalist object svg math audio video canvas select".split())
+UNSEEN = frozenset("head title script style template noscript iframe noembed datalist object svg math audio video canvas select".split())
 APART = frozenset("p h1 h2 h3 h4 h5 h6 ul ol dl table blockquote pre figure hr".split())
 BLOCKS = APART | frozenset("html body div article section nav header footer main aside address form fieldset legend details summary li dt dd tr caption figcaption center".split())
 # Open elements that a start tag closes, up to the nearest element of the last set.

@@ -139,7 +139,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc
         known: dict[str, int] = {}
         size, languages = 0, shared.value.languages
         evidence = np.zeros((1 << 16, len(languages) + 1), np.float32)  # the last column is 1 for words with letters
-        for batch in batches:
+        for batch in (b.slice(at, 256) for b in batches for at in range(0, b.num_rows, 256)):  # holds the words of few texts at once
             found, scores = [], []
             counted = [Counter((text or "").lower().split()) for text in batch.column(1).to_pylist()]
             if size > _CACHE:

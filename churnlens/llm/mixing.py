@@ -43,7 +43,7 @@ def share_targets(sizes: Mapping[str | None, int], weights: Sequence[float], max
     weight = {s: float(weights[i % len(weights)]) for i, s in enumerate(names)}
     left, open_weight, targets = float(sum(sizes.values())), sum(weight.values()), {}
     for name in sorted(names, key=lambda s: max_repeats * sizes[s] / weight[s]):  # the soonest full come first
-        targets[name] = min(max_repeats * sizes[name], left * weight[name] / open_weight if open_weight > 0 else 0.0)
+        targets[name] = min(float(max_repeats * sizes[name]), left * weight[name] / open_weight if open_weight > 0 else 0.0)
         left, open_weight = left - targets[name], open_weight - weight[name]
     return targets
 

@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from churnlens.session import checkpoint_dir
 
 SLOTS = 4096
+# How far a shard may be above the mean before slots are moved.
+TOLERANCE = 0.01
 MAP_SCHEMA = "version int, slot int, shard int"
 
 
@@ -45,8 +47,8 @@ def rebalance(current: SlotMap, slot_bytes: Sequence[int], shards: int) -> SlotM
     """The next version for new sizes or another number of shards.
 
     Slots of shards that no longer exist go, largest first, to the emptiest
-    shard. Then slots move from shards above the mean to the emptiest one while
-    that narrows the gap between them. Other slots stay.
+    shard. Then slots move from the fullest to the emptiest shard until none is
+    more than ``TOLERANCE`` above the mean. Other slots stay.
     """
     loads, placed = [0] * shards, list(current.shards)
     for slot, shard in enumerate(placed):
@@ -58,10 +60,11 @@ def rebalance(current: SlotMap, slot_bytes: Sequence[int], shards: int) -> SlotM
     held = [[] for _ in range(shards)]
     for slot, shard in enumerate(placed):
         held[shard].append(slot)
+    enough = (1 + TOLERANCE) * sum(loads) / shards
     while True:
         full, empty = (pick(range(shards), key=lambda s: (loads[s], s)) for pick in (max, min))
         gap = loads[full] - loads[empty]
-        fitting = [s for s in held[full] if 0 < slot_bytes[s] < gap]
+        fitting = [s for s in held[full] if 0 < slot_bytes[s] < gap] if loads[full] > enough else []
         if not fitting:
             return SlotMap(current.version + 1, tuple(placed))
         slot = min(fitting, key=lambda s: (abs(gap / 2 - slot_bytes[s]), s))

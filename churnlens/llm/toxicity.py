@@ -269,6 +269,13 @@ def _score_words(words: DataFrame, model: ToxicityModel) -> DataFrame:
     return words.mapInArrow(run, "word string, margin double")
 
 
+def _slices(batches: Iterator[pa.RecordBatch], rows: int = 256) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches, so that the words of few texts are held at once."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, rows):
+            yield batch.slice(at, rows)
+
+
 def _judge(model: ToxicityModel):
     """A function from texts to their scores and worst words; it remembers words."""
     known: dict[str, float] = {}
@@ -299,7 +306,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         judge = _judge(shared.value)
-        for batch in batches:
+        for batch in _slices(batches):
             scores, worst = judge(batch.column(1).to_pylist())
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(scores, pa.float64()), pa.array(worst, pa.string())], names=["id", "score", "worst_word"])
 
@@ -313,7 +320,7 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, text_col: str = "text", li
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         judge = _judge(shared.value)
-        for batch in batches:
+        for batch in _slices(batches):
             clean = judge(batch.column(0).to_pylist())[0] < limit
             yield pa.RecordBatch.from_arrays([batch.column(1).filter(pa.array(clean))], names=["document"])
 
