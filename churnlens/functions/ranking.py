@@ -11,8 +11,8 @@ job. ``ranked_scan`` spreads the work instead:
    see exactly the same ranges even if a stage is recomputed.
 3. Counts and sums per (group, range) form a table of at most
    ``ranges + groups`` rows; a window over it gives each range's offset.
-4. The offsets are joined back (broadcast when the table is provably small)
-   and added to ``row_number`` and running ``sum`` windows inside each range.
+4. The offsets are joined back on (group, range), which also deals the rows out
+   for the last windows, and added to ``row_number`` and running ``sum`` windows inside each range.
 """
 
 from __future__ import annotations
@@ -24,10 +24,6 @@ from pyspark.sql import functions as F
 
 from churnlens.session import checkpoint_dir
 
-# Offset tables up to this many rows are broadcast; larger ones are joined
-# with a shuffle. The table has one row per (group, range).
-BROADCAST_ROWS = 200_000
-
 _BUCKET = "_rs_bucket"
 _CNT = "_rs_cnt"
 
@@ -93,8 +89,6 @@ def ranked_scan(
         F.sum(_CNT).over(whole).alias("_rs_n"),
         *[F.sum(f"_rs_tot_{n}").over(whole).alias(f"_rs_all_{n}") for n in sums],
     )
-    if stats.count() <= BROADCAST_ROWS:
-        offsets = F.broadcast(offsets)
     joined = _null_safe_join(ordered, offsets, [*group, _BUCKET])
     within = Window.partitionBy(_BUCKET, *group).orderBy(*order_by)
     running = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)

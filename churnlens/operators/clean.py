@@ -8,8 +8,7 @@ small table that can be saved and applied to new data.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from contextlib import contextmanager
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,9 +20,6 @@ from churnlens.functions.columns import parse_decimal_number, quoted
 from churnlens.functions.stats import approx_medians, exact_medians, modes, value_counts
 from churnlens.operators.profile import text_columns
 
-# Refuse to one-hot encode a column with more levels than this.
-MAX_LEVELS = 10_000
-
 
 def drop_duplicates(df: DataFrame) -> DataFrame:
     """Rows equal in every column kept once; null equals null, text compared exactly.
@@ -85,55 +81,40 @@ def one_hot_vocabulary(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     )
 
 
-def check_vocabulary(vocabulary: DataFrame, existing: Sequence[str] = ()) -> list[tuple[str, str, str]]:
-    """Collect the kept levels, refusing equal names or too many levels.
+def refuse_equal_names(vocabulary: DataFrame, existing: Sequence[str] = ()) -> None:
+    """Fail when a kept indicator has the name of another one or of an existing column.
+
+    Names are counted on the executors, so a column may have any number of
+    levels. Names that differ only in case are distinct.
+    """
+    columns = vocabulary.sparkSession.createDataFrame([(c,) for c in existing], "indicator string")
+    names = vocabulary.where("kept").select("indicator").union(columns)
+    twice = names.groupBy("indicator").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("indicator").first()
+    if twice:
+        raise ValueError(f"one-hot indicator {twice[0]!r} would duplicate a column name")
+
+
+def apply_one_hot(df: DataFrame, dropped: Mapping[str, str | None], out: str = "indicators") -> DataFrame:
+    """Replace the encoded columns by one array that names the row's indicators of value 1.
 
-    An indicator collides with another indicator or an existing column of
-    exactly the same name. Names that differ only in case are distinct; tables
-    holding them are written with case-sensitive resolution (see
-    :func:`case_sensitive`).
+    ``dropped`` maps each encoded column to its level without an indicator. A
+    row has at most one indicator per column, so the table keeps its width
+    whatever the number of levels.
     """
-    sizes = {r["column"]: r["n"] for r in vocabulary.groupBy("column").agg(F.count(F.lit(1)).alias("n")).collect()}
-    too_many = [c for c, n in sizes.items() if n > MAX_LEVELS]
-    if too_many:
-        raise ValueError(f"columns with more than {MAX_LEVELS} levels cannot be one-hot encoded: {too_many}")
-    kept = [(r["column"], r["level"], r["indicator"]) for r in vocabulary.where("kept").orderBy("column", "level").collect()]
-    seen = set(existing)
-    for _, _, name in kept:
-        if name in seen:
-            raise ValueError(f"one-hot indicator {name!r} would duplicate a column name")
-        seen.add(name)
-    return kept
-
-
-@contextmanager
-def case_sensitive(spark: SparkSession):
-    """Resolve column names case-sensitively inside the block (indicators may differ only in case)."""
-    before = spark.conf.get("spark.sql.caseSensitive")
-    spark.conf.set("spark.sql.caseSensitive", "true")
-    try:
-        yield
-    finally:
-        spark.conf.set("spark.sql.caseSensitive", before)
-
-
-def apply_one_hot(df: DataFrame, kept: Sequence[tuple[str, str, str]], cols: Sequence[str]) -> DataFrame:
-    """Drop the encoded columns and append one 0/1 indicator per kept level."""
-    encoded = set(cols)
-    base = [quoted(c) for c in df.columns if c not in encoded]
-    indicators = [F.coalesce((quoted(c) == F.lit(level)).cast("int"), F.lit(0)).alias(name) for c, level, name in kept]
-    return df.select(*base, *indicators)
+    base = [quoted(c) for c in df.columns if c not in dropped]
+    names = [F.when(quoted(c) != F.lit(level), F.concat(F.lit(f"{c}_"), quoted(c))) for c, level in dropped.items()
+             if level is not None]
+    return df.select(*base, F.array_compact(F.array(*names).cast("array<string>")).alias(out))
 
 
 @dataclass
 class CleanModel:
-    """Fitted state of :func:`fit_clean`: medians, modes and one-hot levels."""
+    """Fitted state of :func:`fit_clean`: medians, modes and the level each encoded column drops."""
 
     medians: dict[str, float | None] = field(default_factory=dict)
     modes: dict[str, str | None] = field(default_factory=dict)
     numeric_text: tuple[str, ...] = ()
-    levels: list[tuple[str, str, str]] = field(default_factory=list)
-    encoded: tuple[str, ...] = ()
+    dropped: dict[str, str | None] = field(default_factory=dict)
 
     def prepare(self, df: DataFrame) -> DataFrame:
         """Blank text to null and text-held numbers to double."""
@@ -147,16 +128,20 @@ class CleanModel:
                                                 for c in self.medians})
         return fill_values(filled, self.modes)
 
+    def fit_levels(self, vocabulary: DataFrame, existing: Sequence[str]) -> None:
+        """Take the dropped levels from the vocabulary of the imputed text columns."""
+        refuse_equal_names(vocabulary, existing)
+        self.dropped = dict.fromkeys(self.modes) | {r["column"]: r["level"] for r in vocabulary.where("not kept").collect()}
+
     def encode(self, df: DataFrame) -> DataFrame:
-        return apply_one_hot(df, self.levels, self.encoded)
+        return apply_one_hot(df, self.dropped)
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
-        rows = [("median", c, None if v is None else repr(float(v)), None) for c, v in self.medians.items()]
-        rows += [("mode", c, v, None) for c, v in self.modes.items()]
-        rows += [("number_text", c, None, None) for c in self.numeric_text]
-        rows += [("level", c, lv, name) for c, lv, name in self.levels]
-        rows += [("encoded", c, None, None) for c in self.encoded]
-        return spark.createDataFrame(rows, "kind string, column string, value string, indicator string")
+        rows = [("median", c, None if v is None else repr(float(v))) for c, v in self.medians.items()]
+        rows += [("mode", c, v) for c, v in self.modes.items()]
+        rows += [("number_text", c, None) for c in self.numeric_text]
+        rows += [("dropped", c, v) for c, v in self.dropped.items()]
+        return spark.createDataFrame(rows, "kind string, column string, value string")
 
     @classmethod
     def from_frame(cls, df: DataFrame) -> "CleanModel":
@@ -168,10 +153,8 @@ class CleanModel:
                 m.modes[r["column"]] = r["value"]
             elif r["kind"] == "number_text":
                 m.numeric_text += (r["column"],)
-            elif r["kind"] == "level":
-                m.levels.append((r["column"], r["value"], r["indicator"]))
-            elif r["kind"] == "encoded":
-                m.encoded += (r["column"],)
+            elif r["kind"] == "dropped":
+                m.dropped[r["column"]] = r["value"]
         return m
 
 
@@ -181,8 +164,8 @@ def fit_clean(df: DataFrame, numeric: Sequence[str], key: str, numeric_text: Seq
 
     Order: exact duplicates removed; blank text to null; ``numeric_text``
     columns read as numbers; medians for ``numeric`` columns and modes for the
-    other text columns except ``key``, all taken after deduplication; then
-    one-hot levels of the imputed text columns.
+    other text columns except ``key``, all taken after deduplication. One-hot
+    levels are fitted on the stored result, by :meth:`CleanModel.fit_levels`.
     """
     rows = df if deduplicated else drop_duplicates(df)
     model = CleanModel(numeric_text=tuple(numeric_text))
@@ -190,7 +173,4 @@ def fit_clean(df: DataFrame, numeric: Sequence[str], key: str, numeric_text: Seq
     model.medians = exact_medians(prepared, list(numeric))
     text = [c for c in text_columns(prepared) if c != key]
     model.modes = modes(prepared, text)
-    cleaned = model.transform(prepared)
-    model.encoded = tuple(text)
-    model.levels = check_vocabulary(one_hot_vocabulary(cleaned, text), existing=[c for c in cleaned.columns if c not in text])
-    return model, cleaned
+    return model, model.transform(prepared)

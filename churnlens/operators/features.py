@@ -1,8 +1,8 @@
 """Turning a customer table into a churn feature matrix with a 0/1 label.
 
 Each step is a DataFrame-to-DataFrame function; :func:`engineer_features`
-chains them. Statistics (medians, two-valued columns, category lists) come
-from distributed aggregations and are applied as literals.
+chains them. Statistics (medians, two-valued columns) come from
+distributed aggregations and are applied as literals; category codes are joined.
 """
 
 from __future__ import annotations
@@ -16,8 +16,9 @@ from pyspark.sql import types as T
 
 from churnlens.functions.columns import churn_flag as churn_flag_expr
 from churnlens.functions.columns import parse_decimal_number, quoted, utrim
-from churnlens.functions.stats import exact_medians, value_counts
-from churnlens.operators.clean import MAX_LEVELS, fill_values
+from churnlens.functions.ranking import ranked_scan
+from churnlens.functions.stats import exact_medians
+from churnlens.operators.clean import fill_values
 from churnlens.operators.profile import NUMERIC_TYPES, binary_text_columns
 
 LEAKAGE_COLUMNS = ("Churn Label_Yes", "Churn Score", "Churn Value")
@@ -109,20 +110,18 @@ def yes_no_encode(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return df.select(*[yes_no_expr(c).alias(c) if c in targets else quoted(c) for c in df.columns])
 
 
-def category_vocabulary(df: DataFrame, col: str) -> list[str]:
-    """Sorted distinct non-null values (code point order), refused above the level cap."""
-    counts = value_counts(df, [col], "string")
-    n = counts.count()
-    if n > MAX_LEVELS:
-        raise ValueError(f"{col} has {n} levels, more than {MAX_LEVELS}")
-    return sorted((r["value"] for r in counts.select("value").collect()), key=lambda s: s.encode("utf-8"))
+def category_vocabulary(df: DataFrame, col: str) -> DataFrame:
+    """(value, code): each distinct non-null value and its zero-based rank by code point."""
+    values = df.select(quoted(col).alias("value")).where("value is not null").distinct()
+    ranked = ranked_scan(values, [F.col("value").asc()], rank_col="rank", size_col=None)
+    return ranked.select("value", (F.col("rank") - 1).cast("int").alias("code"))
 
 
-def category_codes(df: DataFrame, col: str, out: str, vocabulary: Sequence[str]) -> DataFrame:
-    """Append ``out``: zero-based position of the value in ``vocabulary``, -1 when null or unseen."""
-    mapping = F.create_map(*[x for i, v in enumerate(vocabulary) for x in (F.lit(v), F.lit(i))]) if vocabulary else None
-    code = F.coalesce(F.element_at(mapping, quoted(col)), F.lit(-1)) if mapping is not None else F.lit(-1)
-    return df.withColumn(out, code.cast("int"))
+def category_codes(df: DataFrame, col: str, out: str, vocabulary: DataFrame) -> DataFrame:
+    """Append ``out``: the value's code in ``vocabulary``, -1 when null or unseen."""
+    codes = vocabulary.select(F.col("value").alias("_value"), F.col("code").alias("_code"))
+    coded = df.join(codes, quoted(col) == F.col("_value"), "left")
+    return coded.withColumn(out, F.coalesce("_code", F.lit(-1))).drop("_value", "_code")
 
 
 def fill_zero(df: DataFrame) -> DataFrame:
@@ -154,7 +153,7 @@ class FeatureModel:
     target: str = "churn"
     medians: dict[str, float | None] = field(default_factory=dict)
     yes_no: tuple[str, ...] = ()
-    contracts: tuple[str, ...] = ()
+    contracts: DataFrame | None = None
 
 
 def engineer_features(df: DataFrame, key: str = "customerid") -> tuple[DataFrame, FeatureModel]:
@@ -169,12 +168,12 @@ def engineer_features(df: DataFrame, key: str = "customerid") -> tuple[DataFrame
     exclude = [key, target, "churn_flag"]
     yes_no = binary_text_columns(valued, exclude=exclude)
     encoded = yes_no_encode(valued, yes_no)
-    contracts: list[str] = []
+    contracts = None
     if "contract" in encoded.columns:
         contracts = category_vocabulary(encoded, "contract")
         encoded = category_codes(encoded, "contract", "contract_type", contracts)
     features = drop_leakage(fill_zero(encoded))
-    return features, FeatureModel(target, medians, tuple(yes_no), tuple(contracts))
+    return features, FeatureModel(target, medians, tuple(yes_no), contracts)
 
 
 def numeric_feature_columns(df: DataFrame, exclude: Sequence[str] = ()) -> list[str]:

@@ -77,13 +77,20 @@ def contact_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_table(listed, output_path(spark, "contact_list"), partition_by=["model_version"])
 
 
+def profit_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each model version's expected profit against what contacting its listed customers really saved."""
+    results = _results(spark, data_dir)
+    points = C.profit_points(results, econ=ECON, keep=("treatment", "churned"))
+    return C.profit_backtest(points, C.best_contact_rate(results, econ=ECON), econ=ECON)
+
+
 def evaluate_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Best profit and Qini area per model version, writing curves and both summaries."""
     results = _results(spark, data_dir)
     points = C.profit_points(results, econ=ECON)
     write_table(points.select("model_version", "k", "contact_rate", "profit"),
                 output_path(spark, "campaign_eval", "profit_curve"), partition_by=["model_version"])
-    best = C.best_points(points)
+    best = C.best_contact_rate(results, econ=ECON)
     write_table(C.profit_summary(best), output_path(spark, "campaign_eval", "profit_summary"))
     qini = C.qini_curve(results, formula="mismatch")
     auc = write_table(C.qini_auc(qini), output_path(spark, "campaign_eval", "uplift_summary"))

@@ -120,7 +120,7 @@ def one_hot_drop_first(spark: SparkSession, data_dir: str) -> DataFrame:
     df = _customers(spark, data_dir)
     cols = PR.text_columns(df, exclude=[KEY])
     vocabulary = CL.one_hot_vocabulary(df, cols)
-    CL.check_vocabulary(vocabulary, existing=[c for c in df.columns if c not in cols])
+    CL.refuse_equal_names(vocabulary, existing=[c for c in df.columns if c not in cols])
     return write_table(vocabulary, output_path(spark, "one_hot_vocabulary"))
 
 
@@ -129,9 +129,10 @@ def clean_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     df = _customers(spark, data_dir)
     model, cleaned = CL.fit_clean(df, CLEAN_NUMBERS, KEY, numeric_text=["TotalCharges"])
     stored = write_table(cleaned, output_path(spark, "clean_customers", "table"))
+    levels = write_table(CL.one_hot_vocabulary(stored, list(model.modes)), output_path(spark, "clean_customers", "levels"))
+    model.fit_levels(levels, existing=[c for c in stored.columns if c not in model.modes])
     write_table(model.to_frame(spark), output_path(spark, "clean_customers", "fitted"))
-    with CL.case_sensitive(spark):
-        write_table(model.encode(stored), output_path(spark, "clean_customers", "encoded"))
+    write_table(model.encode(stored), output_path(spark, "clean_customers", "encoded"))
     return stored
 
 

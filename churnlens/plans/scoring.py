@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from churnlens.config import DEFAULT_ECONOMICS
 from churnlens.functions.columns import churn_flag, parse_decimal_number, quoted
 from churnlens.functions.ranking import ranked_scan
 from churnlens.operators import trees as TR
@@ -181,6 +182,25 @@ def uplift_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_table(out, output_path(spark, "uplift_evaluation"))
 
 
+def plan_campaign(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The remaining customers worth contacting next by expected profit, best first, up to the contact cap; written.
+
+    Expected profit is the margin times the drop in churn probability that the
+    uplift models expect of a contact, less its cost. An account counts once,
+    with the best of its rows; one that has churned in any row is left out.
+    """
+    customers = read_table(spark, data_dir, CUSTOMERS).where("account_id is not null")
+    econ, resolve = DEFAULT_ECONOMICS, customer_features(customers)
+    drop = TR.probability(_model(spark, data_dir, CONTROL_MODEL), resolve) - TR.probability(_model(spark, data_dir, TREATED_MODEL), resolve)
+    profit = F.round(F.lit(float(econ.margin)) * drop - F.lit(float(econ.cost)), 6)
+    accounts = customers.select("account_id", churn_flag("Churn").alias("_left"), profit.alias("_profit")).groupBy("account_id").agg(
+        F.max("_left").alias("_left"), F.max("_profit").alias("expected_profit"))
+    ranked = ranked_scan(accounts.where("_left = 0").drop("_left"), [F.col("expected_profit").desc(), F.col("account_id").asc()], size_col="n")
+    cap = F.floor(F.lit(float(econ.max_rate)) * F.col("n").cast("double"))
+    plan = ranked.where((F.col("expected_profit") > 0) & (F.col("rank") <= cap)).select("rank", "account_id", "expected_profit")
+    return write_table(plan, output_path(spark, "campaign_plan"))
+
+
 # Explanations ----------------------------------------------------------------
 
 def shap_table(records: DataFrame, model: TR.Ensemble) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlens.functions.columns import churn_flag, quoted, seeded_hash
+from churnlens.operators import campaign as C
 from churnlens.operators import features as FE
 from churnlens.operators import metrics as M
 from churnlens.operators import models as ML
@@ -126,9 +127,9 @@ def fit_churn_model(spark: SparkSession, data_dir: str, params: ML.TreeParams =
                          output_path(spark, "models", "churn_validation_metrics", uuid.uuid4().hex))
     metrics = {r["metric"]: r["value"] for r in report.collect()}
     path = output_path(spark, "models", "churn")
-    ML.save_model(model, path, CHURN_VERSION, [*numeric, *text],
-                  {"trained_on": _content_id(spark, data_dir), "cleaned": customers is not None})
-    log_run(spark, "GBTClassifier", metrics, {"model": path}, vars(params))
+    origin = {"trained_on": _content_id(spark, data_dir), "cleaned": customers is not None}
+    ML.save_model(model, path, CHURN_VERSION, [*numeric, *text], origin)
+    log_run(spark, "GBTClassifier", metrics, {"model": path}, vars(params) | origin)
     return {"path": path, "metrics": report}
 
 
@@ -179,17 +180,17 @@ def fit_uplift_models(spark: SparkSession, data_dir: str, params: ML.TreeParams
     arms = (("treated", 1, TREATED_VERSION), ("control", 0, CONTROL_VERSION))
     fitted = _at_once([partial(ML.churn_pipeline(numeric, text, LABEL, params).fit, train.where(F.col("treatment") == value))
                        for _, value, _ in arms])
-    models = {}
-    for (arm, _, version), model in zip(arms, fitted):
-        path = output_path(spark, "models", f"uplift_{arm}")
-        ML.save_model(model, path, version, [*numeric, *text], {"trained_on": _content_id(spark, data_dir)})
-        models[arm] = (model, path)
-    scored = ML.positive_probability(models["treated"][0], split, "p_treated")
-    scored = ML.positive_probability(models["control"][0], scored, "p_control")
+    treated, control = fitted
+    scored = ML.positive_probability(control, ML.positive_probability(treated, split, "p_treated"), "p_control")
     out = scored.select("account_id", "split", F.col("treatment").cast("int"), F.col(LABEL).cast("int").alias("y"),
                         "p_treated", "p_control", (F.col("p_treated") - F.col("p_control")).alias("uplift"))
-    stored = write_table(out, output_path(spark, "models", "uplift_evaluation", uuid.uuid4().hex))
-    log_run(spark, "TwoModelUplift", {}, {arm: path for arm, (_, path) in models.items()}, vars(params))
+    evaluation = output_path(spark, "models", "uplift_evaluation", uuid.uuid4().hex)
+    stored = write_table(out, evaluation)
+    paths = {arm: output_path(spark, "models", f"uplift_{arm}") for arm, _, _ in arms}
+    origin = {"trained_on": _content_id(spark, data_dir), "cleaned": customers is not None, "evaluation": evaluation}
+    for (arm, _, version), model in zip(arms, fitted):
+        ML.save_model(model, paths[arm], version, [*numeric, *text], origin)
+    log_run(spark, "TwoModelUplift", {}, paths, vars(params) | origin)
     return stored
 
 
@@ -198,6 +199,25 @@ def train_uplift_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return fit_uplift_models(spark, data_dir)
 
 
+def uplift_qini(scored: DataFrame) -> DataFrame:
+    """Qini curves of scored customers, over all of them and over the validation rows alone."""
+    scopes = F.when(F.col("split") == "valid", F.array(F.lit("all"), F.lit("valid"))).otherwise(F.array(F.lit("all")))
+    return C.qini_curves(scored.withColumn("scope", F.explode(scopes)), "scope", "uplift", "treatment", "y", "account_id")
+
+
+def trained_uplift_qini(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the trained uplift models rank customers: Qini curves and areas; both written.
+
+    Uses the latest uplift models of this export and trains them if there are none.
+    """
+    trained = ML.find_model(spark, output_path(spark, "models", "uplift_control"),
+                            trained_on=_content_id(spark, data_dir), cleaned=False)
+    scored = spark.read.parquet(trained["evaluation"]) if trained else fit_uplift_models(spark, data_dir)
+    curve = write_table(uplift_qini(scored), output_path(spark, "trained_uplift", "qini_curve"))
+    areas = write_table(C.qini_auc(curve, "scope").select("scope", "auc_qini"), output_path(spark, "trained_uplift", "uplift_summary"))
+    return curve.join(F.broadcast(areas), "scope")  # one area per scope
+
+
 def retrain_churn_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the export, engineer features, train and evaluate the churn model, fit uplift models, log the run."""
     customers = _customers(spark, data_dir)
@@ -222,6 +242,8 @@ def held_out_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The run log: one row per metric, parameter and artifact of every logged training run."""
+    """The runs trained on this export: one row per metric, parameter and artifact of each."""
     _trained_churn_model(spark, data_dir)
-    return spark.read.parquet(output_path(spark, "run_log"))
+    log = spark.read.parquet(output_path(spark, "run_log"))
+    here = (F.col("name") == "trained_on") & (F.col("text") == _content_id(spark, data_dir))
+    return log.join(log.where(here).select("run_id"), "run_id", "left_semi").select(*log.columns)
