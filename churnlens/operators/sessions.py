@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnlens.functions.columns import churn_flag
+from churnlens.functions.ranking import ranked_scan
 
 FEATURES = ["sess_count", "pages_mean", "minutes_sum", "pay_fail_sum", "support_sum", "add_on_sum"]
 
@@ -48,3 +49,32 @@ def customer_360(customers: DataFrame, features: DataFrame, account: str = "acco
         *[F.coalesce(F.col(c), F.lit(zero[c])).cast(t).alias(c) if c in zero else F.col(c)
           for c, t in zip(FEATURES, ["long", "double", "double", "long", "long", "long"])],
     )
+
+
+def activity_before(moments: DataFrame, sessions: DataFrame, keep: list[str], at: str, account: str = "account_id",
+                    key: str = "customer_id") -> DataFrame:
+    """Each distinct ``keep`` row of ``moments`` with the activity of its accounts before the time ``at``.
+
+    ``moments`` has one row per account of a ``keep`` row; a null account or
+    time has no sessions. Sessions and moments share one time line per account
+    and the features are running sums along it, so an account with very many
+    of both costs their sum, not their product. A moment comes before sessions
+    of the same time, which therefore don't count.
+    """
+    values = {"sess_count": F.lit(1), "pages_sum": F.col("pages_viewed"), "pages_known": F.col("pages_viewed").isNotNull().cast("int"),
+              "minutes_sum": F.col("session_minutes"), "pay_fail_sum": F.col("payment_failure"),
+              "support_sum": F.col("support_ticket"), "add_on_sum": F.col("add_on_click")}
+    types = {name: "double" if name == "minutes_sum" else "long" for name in values}
+    nothing = [F.lit(0).cast(t).alias(name) for name, t in types.items()]
+    rows = moments.select(F.col(account).alias("_account"), F.col(at).alias("_time"), F.struct(*keep).alias("_moment"))
+    logged = sessions.where(F.col(key).isNotNull() & F.col("timestamp").isNotNull()).select(
+        F.col(key).alias("_account"), F.col("timestamp").alias("_time"), F.lit(None).cast(rows.schema["_moment"].dataType).alias("_moment"),
+        *[F.coalesce(value, F.lit(0)).cast(types[name]).alias(name) for name, value in values.items()])
+    line = rows.where("_account is not null").select("*", *nothing).unionByName(logged)
+    sums = ranked_scan(line.select("_account", "_time", "_moment", F.col("_moment").isNull().alias("_session"), *[F.col(v).alias(f"_{v}") for v in values]),
+                       [F.col("_time").asc(), F.col("_session").asc()], ["_account"], sums={v: F.col(f"_{v}") for v in values}, size_col=None)
+    # The moments themselves, with zeros, keep those without an account.
+    found = sums.where("not _session").select("_moment", *values).unionByName(rows.select("_moment", *nothing))
+    total = found.groupBy("_moment").agg(*[F.sum(v).alias(v) for v in values])
+    return total.select("_moment.*", "sess_count", (F.col("pages_sum") / F.nullif(F.col("pages_known"), F.lit(0))).alias("pages_mean"),
+                        "minutes_sum", "pay_fail_sum", "support_sum", "add_on_sum")

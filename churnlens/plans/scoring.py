@@ -127,13 +127,14 @@ def predict_risk(spark: SparkSession, data_dir: str) -> DataFrame:
                           F.lit(model.version).alias("model_version"))
 
 
-def recommendations(records: DataFrame, model: TR.Ensemble, value: float = VALUE, cost: float = COST) -> DataFrame:
+def recommendations(records: DataFrame, model: TR.Ensemble, value: float = VALUE, cost: float = COST,
+                    keep: tuple[str, ...] = ("request_id", "customer_id")) -> DataFrame:
     """Contact when p * value - cost > 0; both expected profits, the rule and the version."""
     p = _risk(records, model)
-    scored = records.select("request_id", "customer_id", p.alias("churn_probability"))
+    scored = records.select(*keep, p.alias("churn_probability"))
     profit = F.lit(float(value)) * F.col("churn_probability") - F.lit(float(cost))
     return scored.select(
-        "request_id", "customer_id", "churn_probability", (profit > 0).alias("recommend_contact"),
+        *keep, "churn_probability", (profit > 0).alias("recommend_contact"),
         F.lit(DECISION_RULE).alias("decision_rule"), profit.alias("expected_profit_if_contact"),
         F.lit(0.0).alias("expected_profit_if_no_contact"), F.lit(model.version).alias("model_version"),
     )

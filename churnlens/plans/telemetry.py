@@ -1,13 +1,14 @@
-"""Session telemetry jobs: per-customer activity features and the customer 360 view."""
+"""Session telemetry jobs: per-customer activity features, the customer 360 view and activity before scoring."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from churnlens.operators import sessions as S
 from churnlens.session import output_path
 from churnlens.sources.sinks import write_table
-from churnlens.sources.tables import CUSTOMERS, SESSIONS, read_table
+from churnlens.sources.tables import CAMPAIGNS, CUSTOMERS, SESSIONS, read_table
 
 
 def build_session_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,3 +21,18 @@ def customer_360(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's churn flag joined with its session features."""
     features = S.session_features(read_table(spark, data_dir, SESSIONS))
     return S.customer_360(read_table(spark, data_dir, CUSTOMERS), features)
+
+
+def activity_before_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each known campaign outcome with the customer's activity up to the moment of scoring; written.
+
+    Models trained on it learn from telemetry without knowing the future:
+    sessions at or after ``scored_at`` never change a row.
+    """
+    kept = ["customerID", "scored_at", "treatment", "churned"]
+    outcomes = read_table(spark, data_dir, CAMPAIGNS).where("churned is not null").groupBy("result_id").agg(
+        F.min(F.struct(*kept)).alias("o")).select("result_id", "o.*")
+    accounts = read_table(spark, data_dir, CUSTOMERS).where("account_id is not null").select("customerID", "account_id").distinct()
+    activity = S.activity_before(outcomes.join(accounts, "customerID", "left"), read_table(spark, data_dir, SESSIONS),
+                                 ["result_id", *kept], at="scored_at")
+    return write_table(activity, output_path(spark, "activity_before_scoring"))

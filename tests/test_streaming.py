@@ -1,6 +1,7 @@
 """Streams give the batch result whatever the batching, and resume without repeating rows."""
 
 import datetime as dt
+import json
 import os
 
 import pytest
@@ -10,7 +11,8 @@ from churnlens.operators import sessions as S
 from churnlens.operators import trees as TR
 from churnlens.plans.scoring import CHURN_MODEL, recommendations
 from churnlens.sources import records as R
-from churnlens.sources.tables import REQUESTS, SESSIONS_SCHEMA, TREES, read_table
+from churnlens.sources.tables import REQUESTS, REQUESTS_SCHEMA, SESSIONS_SCHEMA, TREES, read_table
+from churnlens.streaming import current_risk as CR
 from churnlens.streaming import recommendations as RS
 from churnlens.streaming import sessions as SS
 
@@ -45,7 +47,7 @@ def test_session_stream_matches_batch(spark, scratch_dir, files_per_batch):
     landing = os.path.join(scratch_dir, "landing")
     _land(spark, landing, SESSION_FILES)
     sink, checkpoint = os.path.join(scratch_dir, "sink"), os.path.join(scratch_dir, "checkpoint")
-    SS.start(spark, landing + "/*", sink, checkpoint, files_per_batch=files_per_batch).awaitTermination()
+    SS.start(spark, landing + "/*", sink, checkpoint, files_per_batch=files_per_batch, summary_every=2).awaitTermination()
     every = spark.createDataFrame([r for rows in SESSION_FILES for r in rows], SESSIONS_SCHEMA)
     assert _rows(SS.current_features(spark, sink)) == _rows(S.session_features(every))
 
@@ -81,3 +83,25 @@ def test_recommendation_stream_matches_batch_and_resumes(spark, scratch_dir):
     assert _rows(RS.decisions(spark, paths["actions"])) == _rows(expected)
     rejected = R.validate(requests, RS.REQUEST_COLUMNS).where(~F.col("is_valid"))
     assert RS.quarantined(spark, paths["quarantine"]).count() == rejected.count()
+
+
+def test_current_risk_is_that_of_the_newest_valid_request(spark, scratch_dir):
+    # Made-up requests: tenure tells them apart, a null one is invalid.
+    def request(number, minute, customer, tenure):
+        body = dict.fromkeys(("Contract", "InternetService", "PaymentMethod", "PaperlessBilling", "gender", "Partner", "Dependents", "PhoneService"), "No")
+        body |= {"customerID": customer, "tenure": tenure, "MonthlyCharges": 20, "TotalCharges": 90.5, "SeniorCitizen": 0}
+        return number, _ts(minute), "predict_risk", json.dumps(body)
+
+    files = [[request(1, 10, "a", 1), request(2, 5, "b", 70)], [request(3, 4, "a", 70), request(4, 50, "a", None)],
+             [request(6, 5, "b", 1), request(5, 5, "b", 70), request(1, 10, "a", 1)], [request(7, 1, " a", 3)], [request(8, 2, "b", 9)]]
+    model = TR.load_ensemble(read_table(spark, data_dir("sf0.001"), TREES), CHURN_MODEL)
+    landing, sink, checkpoint = (os.path.join(scratch_dir, name) for name in ("landing", "sink", "checkpoint"))
+    for i, rows in enumerate(files):  # a stop after every file
+        spark.createDataFrame(rows, REQUESTS_SCHEMA).coalesce(1).write.parquet(os.path.join(landing, f"arrival_{i}"))
+        CR.start(spark, landing + "/*", model, sink, checkpoint, summary_every=2).awaitTermination()
+    found = {r["customer_id"]: r for r in CR.current_risks(spark, sink).collect()}
+    assert {c: (r["request_id"], r["received_at"]) for c, r in found.items()} == {"a": (1, _ts(10)), "b": (6, _ts(5)), " a": (7, _ts(1))}
+    every = spark.createDataFrame([r for rows in files for r in rows], REQUESTS_SCHEMA)
+    decided = {r["request_id"]: r for r in recommendations(R.normalized_records(every, raw_flags=True), model).collect()}
+    for r in found.values():
+        assert (r["churn_probability"], r["recommend_contact"]) == tuple(decided[r["request_id"]][c] for c in ("churn_probability", "recommend_contact"))

@@ -16,6 +16,7 @@ JOBS = {
     "build_churn_mart": W.build_churn_mart,
     "build_session_features": T.build_session_features,
     "customer_360": T.customer_360,
+    "activity_before_scoring": T.activity_before_scoring,
 }
 
 
