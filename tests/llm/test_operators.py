@@ -172,6 +172,24 @@ def test_only_whole_conversations_are_rendered(spark):
     assert set(found) == {3, 5} and found[3][:2] == (3, 2) and found[3][2].endswith("user\n<im_end><|im_end|>")
 
 
+def test_turns_without_an_id_stay_apart(spark):
+    # Made-up chats: 1 begins with a turn that was also logged without an id.
+    rows = [(1, 0, "user", "hi"), (1, 1, "assistant", "yes"), (None, 0, "user", "hi"), (None, 0, "user", "one"), (None, 1, "user", "two"), (None, 2, "user", "two"), (None, None, "user", "two")]
+    found = chat.render_conversations(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()
+    texts = {r["text"]: (r["conv_id"], r["turns"], r["logged"]) for r in found}
+    assert len(found) == 3 and texts["<|im_start|>user\none<|im_end|>"] == (None, 1, 1) and texts["<|im_start|>user\ntwo<|im_end|>"] == (None, 1, 3)
+
+
+def test_long_conversation_spreads_over_tasks_and_parts(spark):
+    # Made-up chats: 1 holds all turns, 2 its first half.
+    turn = F.concat(F.lit("turn "), "turn").alias("text")
+    table = spark.range(3000).select(F.expr("id div 2000 + 1").alias("conv_id"), (F.col("id") % 2000).alias("turn")).select("*", F.lit("user").alias("role"), turn)
+    parts = chat.render_conversations(table, part_bytes=10_000).orderBy("part").collect()
+    assert [r["part"] for r in parts] == list(range(1, len(parts) + 1)) and max(len(r["text"]) for r in parts) < 10_500
+    assert {(r["conv_id"], r["turns"], r["logged"]) for r in parts} == {(1, 2000, 1)}
+    assert "\n".join(r["text"] for r in parts) == "\n".join(f"<|im_start|>user\nturn {i}<|im_end|>" for i in range(2000))
+
+
 def test_page_layout():
     page = "<title>T</title><h1>Head</h1><p>One <b>two</b><p>a<br>b &amp; c<ul><li>x<li>y</ul><table><tr><th>Name<th>n<tr><td>pie<td>3</table><p hidden>no<script>'</p>'</script>"
     assert html_text.page_text(page) == "Head\n\nOne two\n\na\nb & c\n\n- x\n- y\n\nName  n\npie   3"
