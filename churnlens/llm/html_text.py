@@ -24,6 +24,8 @@ _HIDING = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 RAW = frozenset("script style textarea title iframe noembed xmp".split())
 UNSEEN = frozenset("head title script style template noscript iframe noembed datalist object svg math audio video canvas select".split())
+# What may stand in a head; anything else ends it.
+IN_HEAD = frozenset("base link meta noframes noscript script style template title".split())
 APART = frozenset("p h1 h2 h3 h4 h5 h6 ul ol dl table blockquote pre figure hr".split())
 BLOCKS = APART | frozenset("html body div article section nav header footer main aside address form fieldset legend details summary li dt dd tr caption figcaption center".split())
 # Open elements that a start tag closes, up to the nearest element of the last set.
@@ -67,12 +69,16 @@ def build_tree(page: str) -> Element:
         name = match[2]
         if name is None:
             if match[0][0] != "<" or match[0] == "<":
+                if stack[-1].tag == "head" and match[0].strip():
+                    stack.pop()
                 stack[-1].children.append(html.unescape(match[0]))
             continue
         tag = name.lower()
         if match[1]:
             close({tag}, {"table"} - {tag})
             continue
+        if stack[-1].tag == "head" and tag not in IN_HEAD:
+            stack.pop()
         if tag in _CLOSES:
             close(*_CLOSES[tag])
         elif tag in BLOCKS:

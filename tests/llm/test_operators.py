@@ -195,6 +195,12 @@ def test_page_layout():
     assert html_text.page_text(page) == "Head\n\nOne two\n\na\nb & c\n\n- x\n- y\n\nName  n\npie   3"
 
 
+@pytest.mark.parametrize("start", ["<p>", "", "<body>", "</head>"])
+def test_head_ends_where_content_begins(start):
+    page = f"<html><head>\n<meta charset=utf-8><title>x</title><style>p {{}}</style>\n{start}Text<p>more"
+    assert html_text.page_text(page) == "Text\n\nmore"
+
+
 def test_empty_tables(spark):
     table = docs(spark, []).withColumn("lang", F.lit("a")).withColumn("toxic", F.lit(1))
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
