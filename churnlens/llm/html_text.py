@@ -23,6 +23,7 @@ _ATTRIBUTE = re.compile(r"""([^\s=/>"']+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>]+))?""
 _HIDING = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 RAW = frozenset("script style textarea title iframe noembed xmp".split())
+_RAW_END = {tag: re.compile(f"</{tag}", re.I | re.A) for tag in RAW}
 UNSEEN = frozenset("head title script style template noscript iframe noembed datalist object svg math audio video canvas select".split())
 # What may stand in a head; anything else ends it.
 IN_HEAD = frozenset("base link meta noframes noscript script style template title".split())
@@ -54,7 +55,7 @@ class Element:
 def build_tree(page: str) -> Element:
     """The page's elements; raw text elements end only at their own end tag."""
     root = Element("html")
-    stack, at, low = [root], 0, None
+    stack, at = [root], 0
 
     def close(tags: set[str], within: set[str]) -> None:
         for depth in range(len(stack) - 1, 0, -1):
@@ -87,9 +88,8 @@ def build_tree(page: str) -> Element:
         element = Element(tag, attributes)
         stack[-1].children.append(element)
         if tag in RAW:
-            low = page.lower() if low is None else low
-            end = low.find(f"</{tag}", at)
-            end = len(page) if end < 0 else end
+            found = _RAW_END[tag].search(page, at)
+            end = found.start() if found else len(page)
             element.children.append(html.unescape(page[at:end]))
             at = end
             if len(stack) < DEEPEST:

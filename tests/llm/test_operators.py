@@ -201,6 +201,10 @@ def test_head_ends_where_content_begins(start):
     assert html_text.page_text(page) == "Text\n\nmore"
 
 
+def test_raw_elements_end_after_letters_that_grow_in_lower_case():
+    assert html_text.page_text("<div>\u0130stanbul<script>a</SCRIPT> one<style>b</style> two</div>") == "\u0130stanbul one two"
+
+
 def test_empty_tables(spark):
     table = docs(spark, []).withColumn("lang", F.lit("a")).withColumn("toxic", F.lit(1))
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
