@@ -4,7 +4,8 @@ A page becomes a tree first: elements that end implicitly are closed, stray end
 tags ignored. The tree is then laid out as plain text. Everything visible is
 kept; scripts, styles, the head and hidden elements are not. Paragraphs and
 headings stand apart by a blank line, list items carry bullets or numbers, and
-table cells are aligned in columns.
+table cells are aligned in columns. Formulas become a run of their symbols,
+drawings their labels, and a drop-down list its chosen option.
 """
 
 from __future__ import annotations
@@ -24,7 +25,9 @@ _HIDING = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 RAW = frozenset("script style textarea title iframe noembed xmp".split())
 _RAW_END = {tag: re.compile(f"</{tag}", re.I | re.A) for tag in RAW}
-UNSEEN = frozenset("head title script style template noscript iframe noembed datalist object svg math audio video canvas select".split())
+UNSEEN = frozenset("head title script style template noscript iframe noembed datalist object audio video canvas".split())
+# Parts of drawings and formulas that are not drawn themselves.
+UNDRAWN = frozenset("annotation annotation-xml clippath defs desc marker mask metadata pattern symbol".split())
 # What may stand in a head; anything else ends it.
 IN_HEAD = frozenset("base link meta noframes noscript script style template title".split())
 APART = frozenset("p h1 h2 h3 h4 h5 h6 ul ol dl table blockquote pre figure hr".split())
@@ -34,6 +37,7 @@ _CLOSES = {
     "li": ({"li"}, {"ul", "ol"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
     "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"}), "tr": ({"tr"}, {"table"}),
     "tbody": ({"thead", "tbody", "tfoot"}, {"table"}), "tfoot": ({"thead", "tbody", "tfoot"}, {"table"}), "body": ({"head"}, {"html"}),
+    "option": ({"option"}, {"select", "datalist"}), "optgroup": ({"optgroup", "option"}, {"select", "datalist"}),
 }
 # Deeper elements become siblings, as in browsers.
 DEEPEST = 200
@@ -65,6 +69,10 @@ def build_tree(page: str) -> Element:
             if stack[depth].tag in within:
                 return
 
+    def drawn() -> bool:
+        """Whether the innermost open element belongs to a drawing or formula."""
+        return next((e.tag for e in reversed(stack) if e.tag in ("svg", "math", "foreignobject")), "") in ("svg", "math")
+
     while match := _TOKEN.match(page, at):
         at = match.end()
         name = match[2]
@@ -87,6 +95,10 @@ def build_tree(page: str) -> Element:
         attributes = {k.lower(): html.unescape((v or "").strip("\"'")) for k, v in _ATTRIBUTE.findall(match[3])}
         element = Element(tag, attributes)
         stack[-1].children.append(element)
+        if tag in UNDRAWN and drawn():
+            attributes["hidden"] = ""
+        if tag not in VOID and match[3].endswith("/") and (tag in ("svg", "math") or drawn()):
+            continue  # only drawings and formulas have elements that end in their start tag
         if tag in RAW:
             found = _RAW_END[tag].search(page, at)
             end = found.start() if found else len(page)
@@ -136,6 +148,8 @@ def _lay_out(element: Element, page: Page) -> None:
         page.end_line(keep=bool(page.line))
     elif tag == "img":
         page.write(" ".join(element.attributes.get("alt", "").split()))
+    elif tag == "select":
+        page.write(_chosen(element))
     elif tag == "table":
         page.end_line(apart=True)
         for line in _table(element):
@@ -156,18 +170,38 @@ def _lay_out(element: Element, page: Page) -> None:
     else:
         if tag in BLOCKS:
             page.end_line(apart)
+        if tag == "text":  # labels of a drawing stand apart
+            page.write(" ")
         for child in element.children:
             if isinstance(child, str):
                 words = " ".join(child.split())
                 page.write(" " * child[:1].isspace() + words + " " * (child[-1:].isspace() and bool(words)))
             else:
                 _lay_out(child, page)
+        if tag == "text":
+            page.write(" ")
         if tag in BLOCKS:
             page.end_line(apart)
 
 
 def _plain(element: Element) -> str:
-    return "".join(c if isinstance(c, str) else "" if c.hidden else "\n" if c.tag == "br" else _plain(c) for c in element.children)
+    return "".join(c if isinstance(c, str) else "" if c.hidden else "\n" if c.tag == "br" else _chosen(c) if c.tag == "select" else _plain(c) for c in element.children)
+
+
+def _options(element: Element) -> Iterator[Element]:
+    for child in element.children:
+        if isinstance(child, Element):
+            yield from [child] if child.tag == "option" else _options(child)
+
+
+def _chosen(select: Element) -> str:
+    """What a closed drop-down list shows, or all options of an open list."""
+    options = list(_options(select))
+    if "multiple" in select.attributes or select.attributes.get("size", "1").strip() not in ("", "0", "1"):
+        shown = [o for o in options if not o.hidden]
+    else:
+        shown = [o for o in options if "selected" in o.attributes][-1:] or [o for o in options if "disabled" not in o.attributes][:1]
+    return " ".join(" ".join((o.attributes.get("label") or _plain(o)).split()) for o in shown)
 
 
 def _list(element: Element, page: Page) -> None:

@@ -205,6 +205,17 @@ def test_raw_elements_end_after_letters_that_grow_in_lower_case():
     assert html_text.page_text("<div>\u0130stanbul<script>a</SCRIPT> one<style>b</style> two</div>") == "\u0130stanbul one two"
 
 
+@pytest.mark.parametrize("markup,text", [
+    ("<math><semantics><mi>x</mi><mo>=</mo><mn>2</mn><annotation>x=2</annotation></semantics></math>", "x=2"),
+    ("<svg><defs><text>no</text></defs><defs/><style/><path d='M0 0'/><text>North</text><text>South</text></svg>", "North South"),
+    ("<select><option>red<option selected>green<option>blue</select>", "green"),
+    ("<select><option disabled>pick<optgroup label=a><option>red</option></optgroup><option>blue</select>", "red"),
+    ("<select multiple><option>red<option>blue</select>", "red blue"),
+])
+def test_formulas_labels_and_chosen_options_are_seen(markup, text):
+    assert html_text.page_text(f"<p>See {markup} here") == f"See {text} here"
+
+
 def test_empty_tables(spark):
     table = docs(spark, []).withColumn("lang", F.lit("a")).withColumn("toxic", F.lit(1))
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
