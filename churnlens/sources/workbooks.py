@@ -112,8 +112,8 @@ def read_workbooks(spark: SparkSession, path: str | list[str], schema: str | T.S
         import pandas as pd
 
         for pdf in batches:
-            out = []
             for source, content in zip(pdf["path"], pdf["content"]):
+                out = []
                 rows = first_sheet_rows(bytes(content))
                 if not rows:
                     continue
@@ -124,7 +124,7 @@ def read_workbooks(spark: SparkSession, path: str | list[str], schema: str | T.S
                         continue
                     out.append([source, *[row[position[n]] if n in position and position[n] < len(row) else None
                                           for n in names]])
-            yield pd.DataFrame(out, columns=["source", *names])
+                yield pd.DataFrame(out, columns=["source", *names])
 
     text = files.mapInPandas(decode, text_schema)
     return text.select("source", *[_typed(F.col(f"`{f.name}`"), f.dataType).alias(f.name) for f in declared.fields])
