@@ -10,6 +10,10 @@ toxic texts apart from clean ones. On these words a linear support vector
 machine is trained in the Nyström space of a few hundred landmark words. As the
 model is then a weighted sum of kernels with fixed words, it is stored as one
 weight per four letters, and scoring a word only adds up weights.
+
+Letters beyond the Latin ones share their codes, dealt out so that neighbours in
+an alphabet differ. Words under four letters carry no weight, so short words, as
+most are in Chinese, are not told apart.
 """
 
 from __future__ import annotations
@@ -37,7 +41,7 @@ TRAIN_WORDS = 4_000
 GRAM = 5
 # Likelihood ratio from which a letter group counts as evidence; chance reaches it about once in 200,000 groups.
 EVIDENCE = 20.0
-_LETTERS, _LAST = 32, 0x250  # codes: 0 between words, 1 a letter without weight, then letters by frequency
+_LETTERS, _LAST = 32, 0x250  # codes: 0 between words, 1 a letter without weight, then Latin letters by frequency
 _PIECE, _STEP = 32, 24  # longer words are read in overlapping pieces
 _SPACED = re.compile(r"(?<!\S)(?:\w[ .*_-]){3,}\w(?!\S)")
 _CACHE = 1_000_000
@@ -66,6 +70,8 @@ def _codes(words: list[str], table: np.ndarray) -> tuple[np.ndarray, np.ndarray]
             owner.append(i)
     points = np.frombuffer((" " * SPAN).join([*pieces, ""]).encode("utf-32-le", "replace"), np.uint32)
     codes = table[np.minimum(points, _LAST)]
+    beyond = points >= _LAST
+    codes[beyond] = points[beyond] % (_LETTERS - 2) + 2
     lengths = np.array([len(p) + SPAN for p in pieces], np.int64)
     return codes, np.repeat(np.arange(len(pieces)), lengths), np.array(owner, np.int64)
 

@@ -147,6 +147,18 @@ def test_toxicity_tolerates_inserted_characters(spark):
     assert {r["doc_id"] for r in toxicity.drop_toxic(table, model).collect()} == {3, 4, 5}
 
 
+@pytest.mark.parametrize("first", ["\u0430", "\u03b1", "\u10d0"], ids=["Cyrillic", "Greek", "Georgian"])
+def test_toxicity_learns_other_alphabets(spark, first):
+    # Made-up texts: random words, and an insult in every third of them, written in another alphabet; the last is in Latin letters.
+    script = str.maketrans({chr(97 + i): chr(ord(first) + i) for i in range(24)})
+    rng = np.random.default_rng(0)
+    words = ["".join(rng.choice(["ba", "ne", "lor", "mis", "tu", "gra", "ve"], 3)).translate(script) for _ in range(300)]
+    insult = "idiot".translate(script)
+    model = toxicity.fit_toxicity(spark.createDataFrame([(" ".join(rng.choice(words, 12)) + f" {insult}" * (i % 3 == 0), int(i % 3 == 0)) for i in range(600)], "text string, toxic int"))
+    table = spark.createDataFrame([(1, f"{words[0]} {insult}"), (2, ".".join(insult)), (3, " ".join(words[:40])), (4, "some plain words")], "doc_id long, text string")
+    assert {r["doc_id"] for r in toxicity.score_toxicity(table, model).where("score >= 0.5").collect()} == {1, 2}
+
+
 def test_near_vectors_match_brute_force(spark):
     rng = np.random.default_rng(1)
     x = rng.standard_normal((60, 8))
