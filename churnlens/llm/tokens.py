@@ -26,22 +26,28 @@ class WordTokenizer:
 
     A word begins at a single space and its ids don't depend on its neighbours,
     so each distinct word is encoded once and looked up afterwards. Texts with
-    runs of white space are encoded as a whole. Special tokens in a text are
-    ordinary text.
+    runs of white space are encoded as a whole. Where a text spells out one of
+    the vocabulary's added tokens, it has that token's id, as in ``tokenizers``.
     """
 
     def __init__(self, path: str):
         with open(path, encoding="utf-8") as file:
             model = json.load(file)
-        signs, special = _byte_signs(), {t["content"] for t in model["added_tokens"]}
+        signs, special = _byte_signs(), {t["content"]: array("I", [t["id"]]).tobytes() for t in model["added_tokens"]}
         ranks = {bytes(signs[c] for c in token): i for token, i in model["model"]["vocab"].items() if token not in special}
         self._encoding = tiktoken.Encoding("vocabulary", pat_str=_CUTS, mergeable_ranks=ranks, special_tokens={})
         self._words: dict[str, bytes] = {}
+        self._added = special
+        self._cut = re.compile("(" + "|".join(map(re.escape, sorted(special, key=len, reverse=True))) + ")") if special else None
 
     def _whole(self, text: str) -> bytes:
         return array("I", self._encoding.encode_ordinary(text)).tobytes()
 
     def encode(self, text: str) -> bytes:
+        pieces = self._cut.split(text) if self._cut else [text]  # every second piece is an added token
+        return b"".join([self._added[p] if i % 2 else self._ordinary(p) for i, p in enumerate(pieces)])
+
+    def _ordinary(self, text: str) -> bytes:
         if _SPACE_RUN.search(text):
             return self._whole(text)
         first, *words = text.split(" ")

@@ -109,7 +109,8 @@ def test_packing_round_trip(spark):
     from tokenizers import Tokenizer
 
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    texts = ["Two words", "a  b\n\n c \n d ", None, "", "it's 12x — é日本   z", "long text " * 3000, "x" * 5000]
+    texts = ["Two words", "a  b\n\n c \n d ", None, "", "it's 12x — é日本   z", "long text " * 3000, "x" * 5000,
+             "one <|endoftext|> two<|endoftext|><|endoftext|>\n  three <|endoftext"]
     table = spark.createDataFrame([(i, t, "s") for i, t in enumerate(texts)], "doc_id long, text string, tokens string")
     pieces = packing.pack_documents(table, path, length=512).collect()
     tokenizer, found = Tokenizer.from_file(path), {}
