@@ -8,7 +8,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnlens.llm import chat, exact_dedup, html_text, language, mixing, packing, sharding, simhash, toxicity, vectors
+from churnlens.llm import (
+    chat, exact_dedup, html_text, language, licenses, mixing, packing, resampling, sharding, simhash, toxicity, vectors,
+)
 from churnlens.session import output_path
 from churnlens.sources.tables import read_table
 
@@ -85,3 +87,20 @@ def embedding_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Visible text of every web page."""
     return html_text.extract_text(read_table(spark, data_dir, "pages"))
+
+
+def license_statements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licenses that every document names or quotes; the score is the share of its words that do so."""
+    found = licenses.find_licenses(read_table(spark, data_dir, "documents"))
+    phrases = F.filter("places", lambda p: p["name"] == "phrase")
+    labels = [F.array_join(F.array_sort(F.array_distinct(F.transform(places, lambda p: p["label"]))), ",") for places in (phrases, F.col("places"))]
+    starts = F.transform(phrases, lambda p: p["first"])
+    return found.select(
+        "doc_id", "n_words", F.size(phrases).cast("long").alias("n_base"), F.array_min(starts).alias("first_word"), F.array_max(starts).alias("last_word"),
+        labels[0].alias("base_labels"), labels[1].alias("labels"), F.coalesce(F.try_divide("covered", "n_words"), F.lit(0.0)).alias("score"),
+    )
+
+
+def resampled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A tenth of the documents with at least 20 words, drawn for their likeness to the benchmark texts."""
+    return resampling.resample(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
