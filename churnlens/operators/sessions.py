@@ -7,7 +7,7 @@ the shuffle; only one partial row per task and key crosses the network.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnlens.functions.columns import churn_flag
@@ -78,3 +78,52 @@ def activity_before(moments: DataFrame, sessions: DataFrame, keep: list[str], at
     total = found.groupBy("_moment").agg(*[F.sum(v).alias(v) for v in values])
     return total.select("_moment.*", "sess_count", (F.col("pages_sum") / F.nullif(F.col("pages_known"), F.lit(0))).alias("pages_mean"),
                         "minutes_sum", "pay_fail_sum", "support_sum", "add_on_sum")
+
+
+# Spells ------------------------------------------------------------------------
+
+SPELL_SCHEMA = ("customer_id bigint, spell_start timestamp, spell_end timestamp, sessions bigint, payment_failure int, "
+                "support_ticket int, add_on_click int, end_failure int")
+_FLAGS = ["payment_failure", "support_ticket", "add_on_click"]
+
+
+def _joined(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Pieces of spells with the same keys put together."""
+    return rows.groupBy(*keys).agg(
+        F.min("spell_start").alias("spell_start"), F.max("spell_end").alias("spell_end"), F.sum("sessions").alias("sessions"),
+        *[F.max(flag).alias(flag) for flag in _FLAGS], F.max(F.struct("spell_end", "end_failure"))["end_failure"].alias("end_failure"))
+
+
+def session_pieces(moments: DataFrame, gap_seconds: int) -> DataFrame:
+    """Pieces of spells from ``moments``: rows of one session time each, with its flags and its ``sessions`` count.
+
+    All times of a customer within one stretch of ``gap_seconds`` belong to the
+    same spell. They are put together before anything is sorted, so a customer
+    with very many sessions leaves at most one row per stretch.
+    """
+    time = F.unix_micros("timestamp")
+    pieces = moments.where("customer_id is not null and timestamp is not null").select(
+        "customer_id", (time - F.pmod(time, F.lit(gap_seconds * 1_000_000))).alias("_stretch"),
+        F.col("timestamp").alias("spell_start"), F.col("timestamp").alias("spell_end"), "sessions", *_FLAGS,
+        F.col("payment_failure").alias("end_failure"))
+    return _joined(pieces, ["customer_id", "_stretch"]).drop("_stretch")
+
+
+def join_spells(pieces: DataFrame, gap_seconds: int) -> DataFrame:
+    """Spells from their pieces: a piece goes on with the spell before it if it starts at most ``gap_seconds`` after its end."""
+    order = Window.partitionBy("customer_id").orderBy("spell_start", "spell_end")
+    reached = F.max("spell_end").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    starts = reached.isNull() | (F.unix_micros("spell_start") - F.unix_micros(reached) > gap_seconds * 1_000_000)
+    numbered = pieces.withColumn("_new", starts.cast("int")).withColumn("_spell", F.sum("_new").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    return _joined(numbered, ["customer_id", "_spell"]).drop("_spell")
+
+
+def session_spells(sessions: DataFrame, gap_seconds: int) -> DataFrame:
+    """Each customer's spells of activity: sessions that start at most ``gap_seconds`` after the one before.
+
+    ``sessions`` counts distinct times, the flags are 1 if any row has 1, and
+    ``end_failure`` tells whether a payment failed at the spell's last time.
+    """
+    flags = [F.max(F.coalesce((F.col(flag) == 1).cast("int"), F.lit(0))).alias(flag) for flag in _FLAGS]
+    moments = sessions.groupBy("customer_id", "timestamp").agg(*flags).withColumn("sessions", F.lit(1).cast("long"))
+    return join_spells(session_pieces(moments, gap_seconds), gap_seconds)

@@ -92,7 +92,7 @@ def _at_once(jobs: list[Callable]) -> list:
 
 def log_run(spark: SparkSession, model_type: str, metrics: dict[str, float], artifacts: dict[str, str],
             params: dict[str, object]) -> DataFrame:
-    """Append one run (numeric metrics, parameters, artifact paths) to the run log table."""
+    """Add one run (numeric metrics, parameters, artifact paths) to the run log, in a folder of its own."""
     run_id = uuid.uuid4().hex
     now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     rows = [(run_id, now, model_type, "metric", k, float(v), None) for k, v in metrics.items()
@@ -101,7 +101,7 @@ def log_run(spark: SparkSession, model_type: str, metrics: dict[str, float], art
     rows += [(run_id, now, model_type, "artifact", k, None, v) for k, v in artifacts.items()]
     schema = "run_id string, logged_at timestamp, model_type string, kind string, name string, value double, text string"
     run = spark.createDataFrame(rows, schema)
-    run.write.mode("append").parquet(output_path(spark, "run_log"))
+    run.write.parquet(output_path(spark, "run_log", run_id))
     return run
 
 
@@ -128,7 +128,7 @@ def fit_churn_model(spark: SparkSession, data_dir: str, params: ML.TreeParams =
     metrics = {r["metric"]: r["value"] for r in report.collect()}
     path = output_path(spark, "models", "churn")
     origin = {"trained_on": _content_id(spark, data_dir), "cleaned": customers is not None}
-    ML.save_model(model, path, CHURN_VERSION, [*numeric, *text], origin)
+    ML.save_model(spark, model, path, CHURN_VERSION, [*numeric, *text], origin)
     log_run(spark, "GBTClassifier", metrics, {"model": path}, vars(params) | origin)
     return {"path": path, "metrics": report}
 
@@ -189,7 +189,7 @@ def fit_uplift_models(spark: SparkSession, data_dir: str, params: ML.TreeParams
     paths = {arm: output_path(spark, "models", f"uplift_{arm}") for arm, _, _ in arms}
     origin = {"trained_on": _content_id(spark, data_dir), "cleaned": customers is not None, "evaluation": evaluation}
     for (arm, _, version), model in zip(arms, fitted):
-        ML.save_model(model, paths[arm], version, [*numeric, *text], origin)
+        ML.save_model(spark, model, paths[arm], version, [*numeric, *text], origin)
     log_run(spark, "TwoModelUplift", {}, paths, vars(params) | origin)
     return stored
 
@@ -219,9 +219,12 @@ def trained_uplift_qini(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def retrain_churn_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean the export, engineer features, train and evaluate the churn model, fit uplift models, log the run."""
+    """Clean the export, engineer features, train and evaluate the churn model, fit uplift models, log the run.
+
+    An unknown treatment stays unknown, so that only customers of the two arms train the uplift models.
+    """
     customers = _customers(spark, data_dir)
-    model, cleaned = fit_clean(customers, ["SeniorCitizen", "tenure", "MonthlyCharges", "TotalCharges", "treatment"],
+    model, cleaned = fit_clean(customers, ["SeniorCitizen", "tenure", "MonthlyCharges", "TotalCharges"],
                                "customerID", numeric_text=["TotalCharges"])
     customers = write_table(cleaned, output_path(spark, "retrain", uuid.uuid4().hex, "clean_customers"))
     write_table(model.to_frame(spark), output_path(spark, "retrain", "clean_fitted"))
@@ -244,6 +247,6 @@ def held_out_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The runs trained on this export: one row per metric, parameter and artifact of each."""
     _trained_churn_model(spark, data_dir)
-    log = spark.read.parquet(output_path(spark, "run_log"))
+    log = spark.read.option("recursiveFileLookup", "true").parquet(output_path(spark, "run_log"))
     here = (F.col("name") == "trained_on") & (F.col("text") == _content_id(spark, data_dir))
     return log.join(log.where(here).select("run_id"), "run_id", "left_semi").select(*log.columns)

@@ -37,3 +37,7 @@ SESSIONS_SCHEMA = (
     "payment_failure int, support_ticket int, add_on_click int"
 )
 REQUESTS_SCHEMA = "request_id bigint, received_at timestamp, endpoint string, payload string"
+CAMPAIGNS_SCHEMA = (
+    "result_id bigint, customerID string, campaign string, model_version string, scored_at timestamp, "
+    "churn_score double, uplift_score double, treatment int, churned int"
+)

@@ -44,9 +44,11 @@ def read_batches(spark: SparkSession, sink: str, schema: str) -> DataFrame:
         return spark.createDataFrame([], declared)
 
 
-def _log(spark: SparkSession, sink: str, schema: str) -> DataFrame:
+def _log(spark: SparkSession, sink: str, schema: str, before: int | None = None) -> DataFrame:
     """The newest finished summary and all changes since, with the ``batch_id`` of each row."""
     summaries, changes = (read_batches(spark, os.path.join(sink, part), schema) for part in ("summaries", "changes"))
+    if before is not None:
+        summaries, changes = (rows.where(F.col("batch_id") < before) for rows in (summaries, changes))
     last = changes.agg(F.max("batch_id")).first()[0]
     # A batch's summary is complete once a later batch has written changes.
     finished = summaries.where(F.col("batch_id") < F.lit(last)).agg(F.max("batch_id")).first()[0]
@@ -55,9 +57,10 @@ def _log(spark: SparkSession, sink: str, schema: str) -> DataFrame:
     return summaries.where(F.col("batch_id") == finished).unionByName(changes.where(F.col("batch_id") > finished))
 
 
-def current_rows(spark: SparkSession, sink: str, schema: str, newest: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """The current row per key of a sink kept by :func:`current_keeper`."""
-    return newest(_log(spark, sink, schema))
+def current_rows(spark: SparkSession, sink: str, schema: str, newest: Callable[[DataFrame], DataFrame],
+                 before: int | None = None) -> DataFrame:
+    """The current row per key of a sink kept by :func:`current_keeper`; with ``before``, as it was before that batch."""
+    return newest(_log(spark, sink, schema, before))
 
 
 def current_keeper(sink: str, schema: str, newest: Callable[[DataFrame], DataFrame],
