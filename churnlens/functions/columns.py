@@ -41,6 +41,11 @@ def utrim(c: str | Column) -> Column:
     return F.regexp_replace(col_of(c), _EDGE_SPACE, "")
 
 
+def category(c: str | Column) -> Column:
+    """Text trimmed of white space and lower-cased, so that spellings of a category agree; blank becomes null."""
+    return F.lower(utrim(blank_to_null(c)))
+
+
 def churn_flag(c: str | Column) -> Column:
     """1 when the trimmed, lower-cased label is yes, true or 1; else 0 (null too)."""
     return F.when(F.lower(utrim(c)).isin(*CHURN_TRUE_VALUES), 1).otherwise(0).cast("int")

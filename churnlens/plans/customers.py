@@ -7,10 +7,10 @@ under the session's output folder, overwriting the earlier one.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from churnlens.functions.columns import churn_flag, quoted
+from churnlens.functions.columns import category, churn_flag, quoted
 from churnlens.operators import clean as CL
 from churnlens.operators import features as FE
 from churnlens.operators import profile as PR
@@ -82,6 +82,23 @@ def churn_rate_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.withColumnRenamed("Contract", "contract").withColumnRenamed("InternetService", "internet_service")
 
 
+def retention_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of customers still there after each month of tenure, by contract (Kaplan-Meier estimate).
+
+    Customers who are still there count as long as they have been observed. An
+    account counts once: its longest tenure, its first contract in alphabetical
+    order, and as churned if any of its rows says so.
+    """
+    accounts = _customers(spark, data_dir).groupBy("account_id").agg(
+        F.max("tenure").alias("tenure"), F.min(category("Contract")).alias("contract"), F.max(churn_flag(quoted(LABEL))).alias("left"))
+    months = accounts.where("tenure is not null").groupBy("contract", "tenure").agg(
+        F.count(F.lit(1)).alias("accounts"), F.sum("left").cast("long").alias("churned"))
+    by_month = Window.partitionBy("contract").orderBy("tenure")  # as many rows as there are months of tenure
+    at_risk = F.sum("accounts").over(by_month.rowsBetween(Window.currentRow, Window.unboundedFollowing))
+    stay = months.select("contract", "tenure", at_risk.alias("at_risk"), "churned").withColumn("stay", 1 - F.col("churned") / F.col("at_risk"))
+    return stay.select("contract", "tenure", "at_risk", "churned", F.product("stay").over(by_month).alias("retention"))
+
+
 # Cleaning -------------------------------------------------------------------
 
 def drop_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

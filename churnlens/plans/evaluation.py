@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from churnlens.operators import metrics as M
+from churnlens.operators.calibration import calibrate
 from churnlens.session import output_path
 from churnlens.sources.sinks import write_table
 from churnlens.sources.tables import CAMPAIGNS, read_table
@@ -56,3 +57,11 @@ def classifier_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def best_model_by_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """The best version of each model family by AUC."""
     return M.best_model_by_auc(M.roc_auc(_results(spark, data_dir)))
+
+
+def calibrate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The churn probability that each model version's scores stand for, learned from customers who weren't contacted; written.
+
+    Contacted customers are left out, as contact would hide churn.
+    """
+    return write_table(calibrate(_results(spark, data_dir).where("treatment = 0")), output_path(spark, "calibration"))

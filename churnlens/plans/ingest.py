@@ -7,11 +7,13 @@ landed table is the export unchanged, overwriting any earlier landing.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from churnlens.session import output_path
+from churnlens.sources.landed import refresh_table
 from churnlens.sources.tables import CUSTOMERS, read_table
 
 REQUIRED_COLUMNS = ("customerID", "tenure", "MonthlyCharges", "TotalCharges", "Churn")
@@ -39,3 +41,12 @@ def land(df: DataFrame, path: str, name: str, required: Sequence[str] = REQUIRED
 def ingest_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the customer export under the output folder and report its size."""
     return land(read_table(spark, data_dir, CUSTOMERS), output_path(spark, "landed", CUSTOMERS), CUSTOMERS)
+
+
+def refresh_customers(spark: SparkSession, path: str, export: DataFrame) -> DataFrame:
+    """Apply what changed in a new customer export to the landed table in ``path``; returns the accounts that changed.
+
+    Nothing is changed if a required column is missing.
+    """
+    check_columns(export)
+    return refresh_table(spark, path, export, output_path(spark, "landed", "customer_changes", uuid.uuid4().hex))

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlens.config import DEFAULT_ECONOMICS
-from churnlens.functions.columns import churn_flag, parse_decimal_number, quoted
+from churnlens.functions.columns import category, churn_flag, parse_decimal_number, quoted
 from churnlens.functions.ranking import ranked_scan
 from churnlens.operators import trees as TR
 from churnlens.sources import records as R
@@ -202,6 +202,31 @@ def plan_campaign(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_table(plan, output_path(spark, "campaign_plan"))
 
 
+SEGMENTS = {"contract": "Contract", "internet_service": "InternetService", "payment_method": "PaymentMethod"}
+
+
+def revenue_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly revenue of the remaining customers and what of it churn is expected to take, for all combinations of segments.
+
+    ``grouped_by`` names the segment columns of a row; the others are null and
+    hold subtotals, so a null in a named column is a missing value. An account
+    counts once, with the row that loses most, and not at all if it has churned
+    in any row.
+    """
+    customers = read_table(spark, data_dir, CUSTOMERS).where("account_id is not null")
+    revenue = F.coalesce("MonthlyCharges", F.lit(0.0))
+    loss = revenue * TR.probability(_model(spark, data_dir, CHURN_MODEL), customer_features(customers))
+    segments = [category(column).alias(name) for name, column in SEGMENTS.items()]
+    rows = customers.select("account_id", churn_flag("Churn").alias("_left"), F.struct((-loss).alias("gain"), *segments, revenue.alias("revenue")).alias("row"))
+    accounts = rows.groupBy("account_id").agg(F.max("_left").alias("_left"), F.min("row").alias("row")).where("_left = 0").select("row.*")
+    names = list(SEGMENTS)
+    named = F.array_compact(F.array(*[F.when(F.grouping(name) == 0, F.lit(name)) for name in names]))
+    return accounts.cube(*names).agg(
+        F.array_join(named, ",").alias("grouped_by"), F.count(F.lit(1)).alias("customers"), F.sum("revenue").alias("monthly_revenue"),
+        F.sum(-F.col("gain")).alias("revenue_at_risk"),
+    ).select("grouped_by", *names, "customers", "monthly_revenue", "revenue_at_risk")
+
+
 # Explanations ----------------------------------------------------------------
 
 def shap_table(records: DataFrame, model: TR.Ensemble) -> DataFrame:

@@ -17,12 +17,14 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnlens.functions.columns import churn_flag, quoted, seeded_hash
+from churnlens.functions.columns import category, churn_flag, parse_decimal_number, quoted, seeded_hash
+from churnlens.functions.ranking import ranked_scan
 from churnlens.operators import campaign as C
 from churnlens.operators import features as FE
 from churnlens.operators import metrics as M
 from churnlens.operators import models as ML
 from churnlens.operators.clean import fit_clean
+from churnlens.plans.telemetry import activity_before_scoring
 from churnlens.session import output_path
 from churnlens.sources.sinks import write_table
 from churnlens.sources.tables import CUSTOMERS, read_table
@@ -32,6 +34,7 @@ NOT_FEATURES = ["customerid", "account_id", "treatment", LABEL]
 CHURN_VERSION = "gbt-churn-trained-1"
 TREATED_VERSION = "uplift-treated-trained-1"
 CONTROL_VERSION = "uplift-control-trained-1"
+OUTCOME_VERSION = "gbt-outcomes-trained-1"
 SPLIT_SHARES = [("test", 0.2), ("valid", 0.25)]
 UPLIFT_SHARES = [("valid", 0.2)]
 
@@ -112,25 +115,29 @@ def _validation_report(scored: DataFrame, version: str) -> DataFrame:
     return report.select("metric", "value")
 
 
+def _fit_and_report(spark: SparkSession, split: DataFrame, excluded: list[str], params: ML.TreeParams, name: str, version: str, origin: dict) -> dict:
+    """Fit on the rows with split 'train', evaluate on 'valid', save under ``name`` and log; returns the run summary."""
+    split = ML.settle(split)
+    numeric, text = ML.feature_columns(split, [*excluded, LABEL, "split"])
+    model = ML.churn_pipeline(numeric, text, LABEL, params).fit(split.where(F.col("split") == "train"))
+    valid = split.where(F.col("split") == "valid")
+    report = write_table(_validation_report(ML.positive_probability(model, valid), version),
+                         output_path(spark, "models", f"{name}_validation_metrics", uuid.uuid4().hex))
+    metrics = {r["metric"]: r["value"] for r in report.collect()}
+    path = output_path(spark, "models", name)
+    ML.save_model(spark, model, path, version, [*numeric, *text], origin)
+    log_run(spark, "GBTClassifier", metrics, {"model": path}, vars(params) | origin)
+    return {"path": path, "metrics": report}
+
+
 def fit_churn_model(spark: SparkSession, data_dir: str, params: ML.TreeParams = ML.CHURN_PARAMS,
                     customers: DataFrame | None = None) -> dict:
     """Split, fit, evaluate on the validation rows, save and log; returns the run summary.
 
     Trains on ``customers``, by default the export as it is.
     """
-    split = ML.settle(_split_features(spark, data_dir, customers))
-    numeric, text = ML.feature_columns(split, NOT_FEATURES + ["split"])
-    pipeline = ML.churn_pipeline(numeric, text, LABEL, params)
-    model = pipeline.fit(split.where(F.col("split") == "train"))
-    valid = split.where(F.col("split") == "valid")
-    report = write_table(_validation_report(ML.positive_probability(model, valid), CHURN_VERSION),
-                         output_path(spark, "models", "churn_validation_metrics", uuid.uuid4().hex))
-    metrics = {r["metric"]: r["value"] for r in report.collect()}
-    path = output_path(spark, "models", "churn")
     origin = {"trained_on": _content_id(spark, data_dir), "cleaned": customers is not None}
-    ML.save_model(spark, model, path, CHURN_VERSION, [*numeric, *text], origin)
-    log_run(spark, "GBTClassifier", metrics, {"model": path}, vars(params) | origin)
-    return {"path": path, "metrics": report}
+    return _fit_and_report(spark, _split_features(spark, data_dir, customers), NOT_FEATURES, params, "churn", CHURN_VERSION, origin)
 
 
 def _trained_churn_model(spark: SparkSession, data_dir: str):
@@ -168,6 +175,37 @@ def validation_loss_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame([(i + 1, v) for i, v in enumerate(losses)], "iteration int, valid_logloss double")
 
 
+# Model of campaign outcomes -------------------------------------------------------
+
+def outcome_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each known campaign outcome with what was known when it was scored: treatment, earlier activity and the customer's data.
+
+    A customer exported several times is described by the first of the rows in
+    the order of their values; one who isn't in the export has no data. Columns
+    that tell of churn are left out.
+    """
+    customers = _customers(spark, data_dir)
+    known = [f for f in customers.schema.fields if f.name not in ("customerID", "account_id", "treatment") and not f.name.startswith("Churn")]
+    values = [parse_decimal_number(quoted(f.name)).alias(f.name) if f.name == "TotalCharges"
+              else category(quoted(f.name)).alias(f.name) if f.dataType.simpleString() == "string" else quoted(f.name) for f in known]
+    described = customers.where("customerID is not null").groupBy("customerID").agg(F.min(F.struct(*values)).alias("_c")).select("customerID", "_c.*")
+    return activity_before_scoring(spark, data_dir).join(described, "customerID", "left").withColumnRenamed("churned", LABEL)
+
+
+def fit_outcome_model(spark: SparkSession, data_dir: str, params: ML.TreeParams = ML.CHURN_PARAMS, share: float = 0.2) -> dict:
+    """Fit on the earlier outcomes, evaluate on the latest ``share`` of them, save and log; returns the run summary."""
+    ranked = ranked_scan(outcome_examples(spark, data_dir), [F.col("scored_at").asc(), F.col("result_id").asc()], rank_col="_place", size_col="_n")
+    late = F.col("_place") > F.col("_n") - F.ceil(F.lit(share) * F.col("_n").cast("double"))
+    split = ranked.withColumn("split", F.when(late, "valid").otherwise("train")).drop("_place", "_n")
+    origin = {"trained_on": _content_id(spark, data_dir)}
+    return _fit_and_report(spark, split, ["result_id", "customerID", "scored_at"], params, "outcomes", OUTCOME_VERSION, origin)
+
+
+def train_outcome_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train the churn model on observed campaign outcomes; returns its eight metrics on later outcomes than it learned from."""
+    return fit_outcome_model(spark, data_dir)["metrics"]
+
+
 # Uplift models ------------------------------------------------------------------
 
 def fit_uplift_models(spark: SparkSession, data_dir: str, params: ML.TreeParams = ML.UPLIFT_PARAMS,

@@ -26,6 +26,7 @@ JOBS = {
     "target_balance": P.target_balance,
     "binary_columns": P.binary_columns,
     "churn_rate_by_segment": P.churn_rate_by_segment,
+    "retention_curve": P.retention_curve,
     "clean_customers": P.clean_customers,
     "engineer_features": P.engineer_features,
 }
