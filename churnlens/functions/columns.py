@@ -26,11 +26,6 @@ def quoted(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
-def is_blank(c: str | Column) -> Column:
-    """True for empty or white-space-only text (Unicode white space included)."""
-    return col_of(c).rlike(BLANK_PATTERN)
-
-
 def blank_to_null(c: str | Column) -> Column:
     c = col_of(c)
     return F.when(~c.rlike(BLANK_PATTERN), c)
@@ -61,16 +56,6 @@ def parse_decimal_number(c: str | Column) -> Column:
     return F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("double"))
 
 
-def nan_to_null(c: str | Column) -> Column:
-    c = col_of(c)
-    return F.when(~F.isnan(c), c)
-
-
-def yes_flag(c: str | Column) -> Column:
-    """1 when the value is exactly 'Yes', else 0 (null included)."""
-    return F.when(col_of(c) == "Yes", 1).otherwise(0).cast("int")
-
-
 def seeded_hash(seed: int, *cols: str | Column) -> Column:
     """A 64-bit hash of the columns under a seed, the same on every run."""
     return F.xxhash64(F.lit(int(seed)), *[col_of(c) for c in cols])

@@ -3,13 +3,12 @@
 Spark's ``percentile`` and ``mode`` aggregates keep every distinct value of a
 column in one buffer on one task. These helpers unpivot the columns into a
 long table, count per (column, value) with map-side combining, and then work
-on the counts: quantiles through a ranked scan over distinct values, modes and
-distinct counts through a second small aggregation.
+on the counts: quantiles through a ranked scan over distinct values, modes
+through a second small aggregation.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -90,16 +89,3 @@ def modes(df: DataFrame, cols: Sequence[str]) -> dict[str, str | None]:
     best = counts.groupBy("column").agg(F.min_by("value", F.struct(-F.col("rows"), F.col("value"))).alias("mode"))
     found = {r["column"]: r["mode"] for r in best.collect()}
     return {c: found.get(c) for c in cols}
-
-
-def distinct_counts(df: DataFrame, cols: Sequence[str]) -> dict[str, int]:
-    """Exact number of distinct non-null values per column, in two aggregations."""
-    counts = value_counts(df, cols, "string")
-    found = {r["column"]: r["d"] for r in counts.groupBy("column").agg(F.count(F.lit(1)).alias("d")).collect()}
-    return {c: int(found.get(c, 0)) for c in cols}
-
-
-def finite_or_none(x: float | None) -> float | None:
-    if x is None or (isinstance(x, float) and math.isnan(x)):
-        return None
-    return x

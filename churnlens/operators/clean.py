@@ -19,6 +19,7 @@ from churnlens.functions.columns import blank_to_null as blank_expr
 from churnlens.functions.columns import parse_decimal_number, quoted
 from churnlens.functions.stats import approx_medians, exact_medians, modes, value_counts
 from churnlens.operators.profile import text_columns
+from churnlens.session import checkpoint_dir
 
 
 def drop_duplicates(df: DataFrame) -> DataFrame:
@@ -169,7 +170,9 @@ def fit_clean(df: DataFrame, numeric: Sequence[str], key: str, numeric_text: Seq
     """
     rows = df if deduplicated else drop_duplicates(df)
     model = CleanModel(numeric_text=tuple(numeric_text))
-    prepared = model.prepare(rows)
+    # Stored, so that medians, modes and the result don't each remove the duplicates again.
+    checkpoint_dir(df.sparkSession)
+    prepared = model.prepare(rows).checkpoint()
     model.medians = exact_medians(prepared, list(numeric))
     text = [c for c in text_columns(prepared) if c != key]
     model.modes = modes(prepared, text)

@@ -62,5 +62,8 @@ def read_customers_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_sessions_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Session telemetry from CSV, timestamps parsed as ISO-8601 instants."""
-    return read_csv(spark, path, SESSIONS_SCHEMA)
+    """Session telemetry from CSV, timestamps parsed as ISO-8601 instants.
+
+    It has no text columns and so no line breaks within values; large files are split over tasks.
+    """
+    return read_csv(spark, path, SESSIONS_SCHEMA, multiline=False)
