@@ -19,7 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^>"'])*)>|<[!?/][^>]*>|[^<]+|<""", re.S)
+# Quotes count only after an equals sign. A tag that never ends takes the rest of the page, as in browsers, so no part is read twice.
+_TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:=\s*+(?:"[^"]*"|'[^']*')|[^>])*+)(?:>|\Z)|<[!?/][^>]*>|[^<]+|<""", re.S)
 _ATTRIBUTE = re.compile(r"""([^\s=/>"']+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>]+))?""")
 _HIDING = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
@@ -53,7 +54,20 @@ class Element:
 
     @property
     def hidden(self) -> bool:
-        return self.tag in UNSEEN or "hidden" in self.attributes or bool(_HIDING.search(self.attributes.get("style", "")))
+        shut = self.tag == "dialog" and "open" not in self.attributes
+        return shut or self.tag in UNSEEN or "hidden" in self.attributes or bool(_HIDING.search(self.attributes.get("style", "")))
+
+    @property
+    def shown(self) -> list[Element | str]:
+        """The children, of a closed ``details`` element only its summary."""
+        if self.tag == "details" and "open" not in self.attributes:
+            return [c for c in self.children if isinstance(c, Element) and c.tag == "summary"][:1]
+        return self.children
+
+    def span(self, name: str, most: int) -> int:
+        """How many columns or rows a table cell covers."""
+        value = self.attributes.get(name, "").strip()
+        return min(max(int(value), 1), most) if value.isdecimal() and len(value) < 9 else 1
 
 
 def build_tree(page: str) -> Element:
@@ -153,7 +167,7 @@ def _lay_out(element: Element, page: Page) -> None:
     elif tag == "table":
         page.end_line(apart=True)
         for line in _table(element):
-            page.write(line)
+            page.line = [line]
             page.end_line()
         page.end_line(apart=True)
     elif tag in ("ul", "ol"):
@@ -172,7 +186,7 @@ def _lay_out(element: Element, page: Page) -> None:
             page.end_line(apart)
         if tag == "text":  # labels of a drawing stand apart
             page.write(" ")
-        for child in element.children:
+        for child in element.shown:
             if isinstance(child, str):
                 words = " ".join(child.split())
                 page.write(" " * child[:1].isspace() + words + " " * (child[-1:].isspace() and bool(words)))
@@ -185,7 +199,7 @@ def _lay_out(element: Element, page: Page) -> None:
 
 
 def _plain(element: Element) -> str:
-    return "".join(c if isinstance(c, str) else "" if c.hidden else "\n" if c.tag == "br" else _chosen(c) if c.tag == "select" else _plain(c) for c in element.children)
+    return "".join(c if isinstance(c, str) else "" if c.hidden else "\n" if c.tag == "br" else _chosen(c) if c.tag == "select" else _plain(c) for c in element.shown)
 
 
 def _options(element: Element) -> Iterator[Element]:
@@ -229,21 +243,40 @@ def _rows(element: Element) -> Iterator[Element]:
 
 
 def _table(element: Element) -> list[str]:
-    """Lines of a table with its cells aligned; line breaks in a cell become spaces."""
-    rows = []
+    """Lines of a table with its cells aligned; line breaks in a cell become spaces.
+
+    A cell over several columns or rows stands in the first of them.
+    """
+    rows: list[dict[int, str]] = []
+    widths: dict[int, int] = {}
+    covered: dict[int, int] = {}  # columns that cells from above still cover, and for how many rows
     for row in _rows(element):
-        cells = []
+        at, cells, below = 0, {}, {column: left - 1 for column, left in covered.items() if left > 1}
         for child in [row] if row.tag == "caption" else row.children:
             if isinstance(child, Element) and not child.hidden or isinstance(child, str) and child.strip():
+                cell = child if isinstance(child, Element) and child.tag in ("td", "th", "caption") else Element("td", children=[child])
                 inner = Page()
-                _lay_out(Element("div", children=child.children if isinstance(child, Element) and child.tag in ("td", "th", "caption") else [child]), inner)
-                cells.append(" ".join(inner.text().split("\n")))
+                _lay_out(Element("div", children=cell.children), inner)
+                while at in covered:
+                    at += 1
+                cells[at] = " ".join(inner.text().split("\n"))
+                across, down = cell.span("colspan", 1000), cell.span("rowspan", 65534)
+                widths[at] = max(widths.get(at, 0), min(len(cells[at]), WIDEST) if across == 1 and row.tag != "caption" else 0)
+                if down > 1:
+                    below |= dict.fromkeys(range(at, at + across), down - 1)
+                at += across
         rows.append(cells)
-    widths: dict[int, int] = {}
+        covered = below
+    starts, end = {}, 0
+    for column in sorted(widths):
+        starts[column], end = end, end + widths[column] + 2
+    lines = []
     for cells in rows:
-        for i, cell in enumerate(cells[:-1]):
-            widths[i] = max(widths.get(i, 0), min(len(cell), WIDEST))
-    return ["  ".join([*(c.ljust(widths[i]) for i, c in enumerate(cells[:-1])), *cells[-1:]]) for cells in rows]
+        line = ""
+        for column, text in cells.items():
+            line = (line + "  " * (column > 0)).ljust(starts[column]) + text
+        lines.append(line.rstrip())
+    return lines
 
 
 def page_text(page: str) -> str:

@@ -47,8 +47,9 @@ def rebalance(current: SlotMap, slot_bytes: Sequence[int], shards: int) -> SlotM
     """The next version for new sizes or another number of shards.
 
     Slots of shards that no longer exist go, largest first, to the emptiest
-    shard. Then slots move from the fullest to the emptiest shard until none is
-    more than ``TOLERANCE`` above the mean. Other slots stay.
+    shard. Then slots move from the fullest shard that has one to give to the
+    emptiest, until no shard is more than ``TOLERANCE`` above the mean and the
+    emptiest not more than that below it. Other slots stay.
     """
     loads, placed = [0] * shards, list(current.shards)
     for slot, shard in enumerate(placed):
@@ -60,12 +61,16 @@ def rebalance(current: SlotMap, slot_bytes: Sequence[int], shards: int) -> SlotM
     held = [[] for _ in range(shards)]
     for slot, shard in enumerate(placed):
         held[shard].append(slot)
-    enough = (1 + TOLERANCE) * sum(loads) / shards
+    mean = sum(loads) / shards
     while True:
-        full, empty = (pick(range(shards), key=lambda s: (loads[s], s)) for pick in (max, min))
-        gap = loads[full] - loads[empty]
-        fitting = [s for s in held[full] if 0 < slot_bytes[s] < gap] if loads[full] > enough else []
-        if not fitting:
+        empty, *others = sorted(range(shards), key=lambda s: (loads[s], s))
+        short = loads[empty] < (1 - TOLERANCE) * mean
+        for full in reversed(others):
+            gap = loads[full] - loads[empty]
+            fitting = [s for s in held[full] if 0 < slot_bytes[s] < gap] if short or loads[full] > (1 + TOLERANCE) * mean else []
+            if fitting:
+                break
+        else:
             return SlotMap(current.version + 1, tuple(placed))
         slot = min(fitting, key=lambda s: (abs(gap / 2 - slot_bytes[s]), s))
         held[full].remove(slot)

@@ -7,10 +7,13 @@ import re
 from array import array
 
 import tiktoken
+from tokenizers import Tokenizer
 
 # How a byte-level BPE cuts text before merging: contractions, letters, digits, other signs, white space.
 _CUTS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _SPACE_RUN = re.compile(r"\s (?=\s|\Z)")
+# Longer runs of white space are too much for the fast encoder.
+_LONG_RUN = re.compile(r"\s{10000}")
 _CACHE = 2_000_000
 
 
@@ -36,11 +39,16 @@ class WordTokenizer:
         signs, special = _byte_signs(), {t["content"]: array("I", [t["id"]]).tobytes() for t in model["added_tokens"]}
         ranks = {bytes(signs[c] for c in token): i for token, i in model["model"]["vocab"].items() if token not in special}
         self._encoding = tiktoken.Encoding("vocabulary", pat_str=_CUTS, mergeable_ranks=ranks, special_tokens={})
+        self._path, self._slow = path, None
         self._words: dict[str, bytes] = {}
         self._added = special
         self._cut = re.compile("(" + "|".join(map(re.escape, sorted(special, key=len, reverse=True))) + ")") if special else None
 
     def _whole(self, text: str) -> bytes:
+        if len(text) > 10_000 and _LONG_RUN.search(text):
+            if self._slow is None:
+                self._slow = Tokenizer.from_file(self._path)
+            return array("I", self._slow.encode(text, add_special_tokens=False).ids).tobytes()
         return array("I", self._encoding.encode_ordinary(text)).tobytes()
 
     def encode(self, text: str) -> bytes:

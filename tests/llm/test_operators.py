@@ -239,3 +239,33 @@ def test_empty_tables(spark):
                chat.render_conversations(spark.createDataFrame([], "conv_id long, turn long, role string, text string")),
                html_text.extract_text(spark.createDataFrame([], "page_id long, html string"))]
     assert [r.count() for r in results] == [0] * len(results)
+
+
+def test_apostrophes_and_unclosed_tags():
+    assert html_text.page_text("<p><a title=it's>two</a><p>it's <b title='a>b' lang=\"c>d\">three</b>") == "two\n\nit's three"
+    assert html_text.page_text("<p>seen<a " + "<a href " * 130_000) == "seen"
+    assert html_text.page_text("<p>a < b <c") == "a < b"
+
+
+def test_closed_details_and_dialogs_hide_their_content():
+    page = "<details><summary>More</summary>hidden</details><details open><summary>Less</summary>seen</details><dialog>no</dialog><dialog open>yes</dialog>"
+    assert html_text.page_text(page).split() == ["More", "Less", "seen", "yes"]
+
+
+def test_merged_cells_keep_columns_apart():
+    page = "<table><tr><th colspan=2>Name it<th>n<tr><td rowspan=2>pie<td>red<td>3<tr><td>blue<td>4<tr><td>x<td>y<td>5</table>"
+    assert html_text.page_text(page) == "Name it    n\npie  red   3\n     blue  4\nx    y     5"
+
+
+def test_long_white_space_is_packed(spark):
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    text = "a" + " " * 2_000_000 + "b\n" + "\t " * 20_000
+    pieces = packing.pack_documents(spark.createDataFrame([(1, text)], "doc_id long, text string"), path, length=1 << 20).orderBy("start").collect()
+    assert b"".join(p["ids"] for p in pieces) == np.array([*Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids, 1], "<u4").tobytes()
+
+
+def test_new_shard_is_filled_though_the_fullest_has_nothing_to_give():
+    slot_bytes = [100, 20, 30]
+    assert set(sharding.rebalance(sharding.SlotMap(1, (0, 1, 1)), slot_bytes, 3).shards) == {0, 1, 2}
