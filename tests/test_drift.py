@@ -14,27 +14,27 @@ def column(spark, values, kind):
 
 def test_distance_of_numbers_in_standard_deviations(spark):
     before, after = column(spark, [0.0, 1.0, 2.0, 3.0, None], "double"), column(spark, [1.0, 2.0, 3.0, 4.0, 1.0, 2.0, 3.0, 4.0], "double")
-    found = D.numeric_drift(before, after, ["x"], 5000).first()
+    found = D.numeric_drift(D.count_values(before, ["x"], True), D.count_values(after, ["x"], True), 5000).first()
     assert tuple(found) == ("x", "wasserstein", pytest.approx(1 / math.sqrt(1.25)), True)
 
 
 def test_kolmogorov_smirnov_for_small_baselines(spark):
     # The distributions differ by at most 0.2; the exact p-value is 0.0364.
     before, after = column(spark, [float(i) for i in range(100)], "double"), column(spark, [float(i + 20) for i in range(100)], "double")
-    found = D.numeric_drift(before, after, ["x"], 100).first()
+    found = D.numeric_drift(D.count_values(before, ["x"], True), D.count_values(after, ["x"], True), 100).first()
     assert tuple(found) == ("x", "ks", pytest.approx(0.0364, abs=0.01), True)
 
 
 def test_shares_of_categories(spark):
     half, whole = column(spark, ["a", "b"], "string"), column(spark, ["a", "a", None], "string")
     distance = math.sqrt((0.5 * math.log(0.5 / 0.75) + 0.5 * math.log(2) + math.log(1 / 0.75)) / 2)
-    assert tuple(D.categorical_drift(half, whole, ["x"], 5000).first()) == ("x", "jensenshannon", pytest.approx(distance), True)
+    assert tuple(D.categorical_drift(D.count_values(half, ["x"], False), D.count_values(whole, ["x"], False), 5000).first()) == ("x", "jensenshannon", pytest.approx(distance), True)
     before, after = column(spark, ["a"] * 50 + ["b"] * 50, "string"), column(spark, ["a"] * 40 + ["b"] * 60, "string")
     z = 0.1 / math.sqrt(0.45 * 0.55 * 0.02)
-    assert tuple(D.categorical_drift(before, after, ["x"], 100).first()) == ("x", "z", pytest.approx(math.erfc(z / math.sqrt(2))), False)
+    assert tuple(D.categorical_drift(D.count_values(before, ["x"], False), D.count_values(after, ["x"], False), 100).first()) == ("x", "z", pytest.approx(math.erfc(z / math.sqrt(2))), False)
     before, after = column(spark, ["a"] * 50 + ["b"] * 30 + ["c"] * 20, "string"), column(spark, ["a"] * 30 + ["b"] * 30 + ["c"] * 40, "string")
     # 20^2/50 + 20^2/20 = 28 with two degrees of freedom.
-    assert tuple(D.categorical_drift(before, after, ["x"], 100).first()) == ("x", "chisquare", pytest.approx(math.exp(-14), abs=1e-9), True)
+    assert tuple(D.categorical_drift(D.count_values(before, ["x"], False), D.count_values(after, ["x"], False), 100).first()) == ("x", "chisquare", pytest.approx(math.exp(-14), abs=1e-9), True)
 
 
 def test_verdict_needs_half_of_the_columns(spark):

@@ -19,7 +19,8 @@ def test_column_without_current_values_has_not_drifted(spark):
     baseline = spark.createDataFrame([(float(i), str(i % 3)) for i in range(20)], "x double, c string")
     current = spark.createDataFrame([(None, None)], "x double, c string")
     for small_rows in (1000, 1):
-        found = drift.numeric_drift(baseline, current, ["x"], 20, small_rows).unionByName(drift.categorical_drift(baseline, current, ["c"], 20, small_rows))
+        numbers, texts = ([drift.count_values(side, [c], c == "x") for side in (baseline, current)] for c in ("x", "c"))
+        found = drift.numeric_drift(*numbers, 20, small_rows).unionByName(drift.categorical_drift(*texts, 20, small_rows))
         assert [(r["score"], r["drifted"]) for r in found.collect()] == [(None, False)] * 2
 
 
