@@ -9,7 +9,6 @@ under the session's output folder and returns the stored table.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from churnlens.config import DEFAULT_ECONOMICS
 from churnlens.operators import campaign as C
