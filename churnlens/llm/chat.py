@@ -26,8 +26,9 @@ _FRONT_LETTERS = 64
 
 
 def _rendered(role: Column, text: Column) -> Column:
-    plain = F.regexp_replace(F.coalesce(text, F.lit("")), r"<\|(im_start|im_end)\|>", "<$1>")
-    return F.concat(F.lit(START), F.coalesce(role, F.lit("unknown")), F.lit("\n"), plain, F.lit(END))
+    """A turn between its markers; neither its role nor its text can pass for a marker, nor the role for text."""
+    speaker, plain = (F.regexp_replace(F.coalesce(c, F.lit(none)), r"<\|(im_start|im_end)\|>", "<$1>") for c, none in ((role, "unknown"), (text, "")))
+    return F.concat(F.lit(START), F.translate(speaker, "\r\n", "  "), F.lit("\n"), plain, F.lit(END))
 
 
 def _rolling_hashes(turns: DataFrame, part_bytes: int) -> DataFrame:
