@@ -14,18 +14,18 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from churnlens.llm.words import CACHE_BYTES, stored_bytes
 from churnlens.session import checkpoint_dir
 
 LONGEST = 5
-# Labelled documents that the model is fitted on, at most.
-TRAIN_DOCUMENTS = 20_000
-# Words, and letter groups of each length, that the model keeps, at most: those seen most.
-KEPT = 50_000
+# Labelled documents of each language that the model is fitted on, at most about.
+TRAIN_DOCUMENTS = 5_000
+# Words, and letter groups of each length, that the model keeps of each language, at most: those seen most.
+KEPT = 15_000
 UNKNOWN = "und"
-_CACHE = 1_000_000
 
 
 def letters(word: str) -> str:
@@ -97,30 +97,35 @@ def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def fit_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", documents: int = TRAIN_DOCUMENTS) -> LanguageModel:
-    """Fit on ``labelled``, of which at most about ``documents`` rows, picked by a hash of their text, are read.
+    """Fit on ``labelled``, of which at most about ``documents`` rows of each language, picked by a hash of their text, are read.
 
-    Rows without a text or a language are left out.
+    So a rare language is learned from all its rows and keeps as many words as a
+    common one. Rows without a text or a language are left out.
     """
     checkpoint_dir(labelled.sparkSession)
     rows = labelled.select(labelled[text_col].alias("text"), labelled[lang_col].cast("string").alias("lang")).where("text is not null and lang is not null")
-    total = rows.count()
-    if total > documents:
-        rows = rows.where(F.xxhash64("text") / F.lit(2.0**64) + 0.5 < 0.95 * documents / total)
+    common = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().where(F.col("count") > documents).collect()}
+    if common:
+        share = F.create_map(*[F.lit(v) for lang, n in common.items() for v in (lang, 0.95 * documents / n)])[F.col("lang")]
+        rows = rows.where(share.isNull() | (F.xxhash64("text") / F.lit(2.0**64) + 0.5 < share))
     words = rows.mapInArrow(_words, "lang string, word string, n long").groupBy("lang", "word").agg(F.sum("n").alias("n"))
     terms = words.mapInArrow(_groups, "lang string, kind int, term string, n long").groupBy("lang", "kind", "term").agg(F.sum("n").alias("n")).checkpoint()
     totals = {(r["lang"], r["kind"]): r["n"] for r in terms.groupBy("lang", "kind").agg(F.sum("n").alias("n")).collect()}
     languages = tuple(sorted({lang for lang, _ in totals}))
     by_language = [F.sum(F.when(F.col("lang") == lang, F.col("n")).otherwise(0)).alias(f"n{i}") for i, lang in enumerate(languages)]
-    per_term = terms.groupBy("kind", "term").agg(F.sum("n").alias("n"), *by_language).where("n > 1")
+    place = F.row_number().over(Window.partitionBy("kind", "lang").orderBy(F.desc("n"), "term"))
+    per_term = terms.withColumn("place", place).groupBy("kind", "term").agg(F.sum("n").alias("n"), F.min("place").alias("place"), *by_language)
+    per_term = per_term.where((F.col("n") > 1) & (F.col("place") <= KEPT)).drop("n", "place").checkpoint()
     known: list[dict[str, int]] = []
     logs = [np.zeros((1, len(languages)))]
     for kind in range(LONGEST + 1):
-        kept = per_term.where(F.col("kind") == kind).orderBy(F.desc("n"), "term").limit(KEPT).drop("kind", "n").toPandas()
+        kept = per_term.where(F.col("kind") == kind).drop("kind").orderBy("term").toPandas()
         first = sum(map(len, logs))
         known.append({term: first + i for i, term in enumerate(kept["term"])})
         if len(kept):
-            counts = kept.drop(columns="term").to_numpy(float) + 0.5
-            rates = np.log(counts / (np.array([totals.get((lang, kind), 0) for lang in languages]) + 0.5 * len(kept)))
+            sizes = np.array([max(totals.get((lang, kind), 0), 1) for lang in languages])
+            # What is added for unseen terms is alike in all languages, so that one with few texts doesn't seem to know everything.
+            rates = np.log(kept.drop(columns="term").to_numpy(float) / sizes + 0.5 / sizes.max())
             logs.append(rates - rates.mean(axis=1, keepdims=True))
     return LanguageModel(languages, tuple(known), np.vstack(logs).astype(np.float32))
 
@@ -133,18 +138,19 @@ def identify_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc
     text if the model knows no language. Repeated rows come out repeated; ids
     are passed on as they are. An empty table gives an empty result.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)  # at most KEPT words and KEPT groups of each length
+    shared = docs.sparkSession.sparkContext.broadcast(model)  # at most KEPT words, and KEPT groups of each length, a language
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict[str, int] = {}
-        size, languages = 0, shared.value.languages
+        size, held, languages = 0, 0, shared.value.languages
         evidence = np.zeros((1 << 16, len(languages) + 1), np.float32)  # the last column is 1 for words with letters
         for batch in (b.slice(at, 256) for b in batches for at in range(0, b.num_rows, 256)):  # holds the words of few texts at once
             found, scores = [], []
             counted = [Counter((text or "").lower().split()) for text in batch.column(1).to_pylist()]
-            if size > _CACHE:
-                known, size = {}, 0
+            if held > CACHE_BYTES:
+                known, size, held = {}, 0, 0
             new = [w for w in set().union(*counted) if w not in known]
+            held += stored_bytes(new)
             while size + len(new) > len(evidence):
                 evidence = np.vstack([evidence, np.zeros_like(evidence)])
             clean = [letters(w) for w in new]

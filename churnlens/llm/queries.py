@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-import uuid
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,9 +22,16 @@ def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents in 24 shards of near equal bytes; the slot map is stored for later rebalancing."""
-    placed, slot_map = sharding.shard_documents(read_table(spark, data_dir, "documents"), 24)
-    sharding.save_map(spark, slot_map, output_path(spark, "slot_maps", uuid.uuid4().hex))
+    """All documents in 24 shards of near equal bytes.
+
+    The slot map is stored per data folder. The next run finds it there and moves
+    only the slots that new sizes demand.
+    """
+    folder = output_path(spark, "slot_maps", re.sub(r"\W+", "_", data_dir))
+    current = sharding.load_map(spark, folder)
+    placed, slot_map = sharding.shard_documents(read_table(spark, data_dir, "documents"), 24, current=current)
+    if current is None or slot_map.shards != current.shards:
+        sharding.save_map(spark, slot_map, folder)
     return placed.select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", F.col("position").alias("slot"),
         F.lit(None).cast("int").alias("grown_shard"), "virtual_slot",

@@ -10,9 +10,11 @@ from __future__ import annotations
 
 import heapq
 import os
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -21,7 +23,7 @@ from churnlens.session import checkpoint_dir
 SLOTS = 4096
 # How far a shard may be above the mean before slots are moved.
 TOLERANCE = 0.01
-MAP_SCHEMA = "version int, slot int, shard int"
+MAP_SCHEMA = "version int, shards array<int>"
 
 
 @dataclass(frozen=True)
@@ -81,19 +83,26 @@ def rebalance(current: SlotMap, slot_bytes: Sequence[int], shards: int) -> SlotM
 
 
 def save_map(spark: SparkSession, slot_map: SlotMap, folder: str) -> None:
-    """Store the map as a new version folder; a version that exists is never overwritten."""
-    rows = [(slot_map.version, slot, shard) for slot, shard in enumerate(slot_map.shards)]
-    path = os.path.join(folder, f"map_version={slot_map.version}")
-    spark.createDataFrame(rows, MAP_SCHEMA).coalesce(1).write.mode("error").parquet(path)
-
-
-def load_map(spark: SparkSession, folder: str, version: int | None = None) -> SlotMap:
-    """The given version of the stored map, or the latest."""
-    stored = spark.read.schema(MAP_SCHEMA).parquet(os.path.join(folder, "map_version=*"))
-    if version is None:
-        version = stored.agg(F.max("version")).first()[0]
-    rows = stored.where(F.col("version") == version).orderBy("slot").collect()
-    return SlotMap(version, tuple(r["shard"] for r in rows))
+    """Store the map beside its earlier versions, in a folder of its own, so that jobs may save side by side."""
+    row = (slot_map.version, list(slot_map.shards))
+    spark.createDataFrame([row], MAP_SCHEMA).coalesce(1).write.parquet(os.path.join(folder, uuid.uuid4().hex))
+
+
+def load_map(spark: SparkSession, folder: str, version: int | None = None) -> SlotMap | None:
+    """The given version of the stored map, or the latest; None if there is none.
+
+    If two jobs saved the same version, every reader takes the same one of them.
+    """
+    try:
+        stored = spark.read.schema(MAP_SCHEMA).parquet(os.path.join(folder, "*"))
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+    if version is not None:
+        stored = stored.where(F.col("version") == version)
+    row = stored.orderBy(F.desc("version"), "shards").first()
+    return SlotMap(row["version"], tuple(row["shards"])) if row else None
 
 
 def shard_documents(

@@ -9,12 +9,13 @@ from array import array
 import tiktoken
 from tokenizers import Tokenizer
 
+from churnlens.llm.words import CACHE_BYTES, stored_bytes
+
 # How a byte-level BPE cuts text before merging: contractions, letters, digits, other signs, white space.
 _CUTS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _SPACE_RUN = re.compile(r"\s (?=\s|\Z)")
 # Longer runs of white space are too much for the fast encoder.
 _LONG_RUN = re.compile(r"\s{10000}")
-_CACHE = 2_000_000
 
 
 def _byte_signs() -> dict[str, int]:
@@ -41,6 +42,7 @@ class WordTokenizer:
         self._encoding = tiktoken.Encoding("vocabulary", pat_str=_CUTS, mergeable_ranks=ranks, special_tokens={})
         self._path, self._slow = path, None
         self._words: dict[str, bytes] = {}
+        self._held = 0
         self._added = special
         self._cut = re.compile("(" + "|".join(map(re.escape, sorted(special, key=len, reverse=True))) + ")") if special else None
 
@@ -63,8 +65,10 @@ class WordTokenizer:
         try:
             return self._whole(first) + b"".join([known[w] for w in words])
         except KeyError:
-            if len(known) > _CACHE:
+            if self._held > CACHE_BYTES:
                 known.clear()
-            for word in set(words).difference(known):
-                known[word] = self._whole(" " + word)
+                self._held = 0
+            new = set(words).difference(known)
+            known.update((word, self._whole(" " + word)) for word in new)
+            self._held += stored_bytes(new)
             return self._whole(first) + b"".join([known[w] for w in words])

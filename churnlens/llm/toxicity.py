@@ -30,6 +30,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from churnlens.llm.words import CACHE_BYTES, stored_bytes
 from churnlens.session import checkpoint_dir
 
 ORDER, SPAN, DECAY = 4, 6, 0.7
@@ -44,7 +45,6 @@ EVIDENCE = 20.0
 _LETTERS, _LAST = 32, 0x250  # codes: 0 between words, 1 a letter without weight, then Latin letters by frequency
 _PIECE, _STEP = 32, 24  # longer words are read in overlapping pieces
 _SPACED = re.compile(r"(?<!\S)(?:\w[ .*_-]){3,}\w(?!\S)")
-_CACHE = 1_000_000
 _OFFSETS = [(0, *c) for c in combinations(range(1, SPAN), ORDER - 1)]
 
 
@@ -285,12 +285,16 @@ def _slices(batches: Iterator[pa.RecordBatch], rows: int = 256) -> Iterator[pa.R
 def _judge(model: ToxicityModel):
     """A function from texts to their scores and worst words; it remembers words."""
     known: dict[str, float] = {}
+    held = 0
 
     def judge(texts: list[str | None]) -> tuple[np.ndarray, list[str | None]]:
+        nonlocal held
         found = [words_of(text or "") for text in texts]
-        if len(known) > _CACHE:
+        if held > CACHE_BYTES:
             known.clear()
+            held = 0
         new = list(set().union(*found).difference(known))
+        held += stored_bytes(new)
         for at in range(0, len(new), 50_000):
             some = new[at : at + 50_000]
             known.update(zip(some, model.margins(some).tolist()))

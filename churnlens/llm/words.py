@@ -3,11 +3,19 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+import sys
+from collections.abc import Collection, Iterator
 
 # Every byte that parts words becomes a space; bytes from 128 up belong to characters beyond ASCII.
 _TABLE = bytes(b if chr(b).isalnum() or b > 127 else 32 for b in bytes(range(256)).lower())
 _SPACES = re.compile(rb"  +")
+# Memory for remembered words, about, in each task; beyond it they are forgotten.
+CACHE_BYTES = 200 << 20
+
+
+def stored_bytes(words: Collection[str]) -> int:
+    """About the memory that words take as keys of a dictionary, with a small value each."""
+    return sum(map(sys.getsizeof, words)) + 150 * len(words)
 
 
 def word_line(text: bytes | None) -> bytes:

@@ -2,12 +2,13 @@
 
 import hashlib
 import os
+from collections import Counter
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from churnlens.llm import chat, exact_dedup, html_text, language, mixing, packing, sharding, simhash, toxicity, vectors
+from churnlens.llm import chat, exact_dedup, html_text, language, mixing, packing, queries, sharding, simhash, toxicity, vectors
 from churnlens.llm.components import connected_components
 
 DOCS = "doc_id long, text string, source string, size long, kept string, norm string"
@@ -74,6 +75,7 @@ def test_shards_are_even_and_rebalancing_moves_little(spark):
 def test_slot_map_versions(spark, scratch_dir):
     first = sharding.new_map([5, 1, 1, 3], 2)
     second = sharding.rebalance(first, [5, 1, 1, 3], 3)
+    assert sharding.load_map(spark, scratch_dir) is None
     for slot_map in (first, second):
         sharding.save_map(spark, slot_map, scratch_dir)
     assert sharding.load_map(spark, scratch_dir) == second and sharding.load_map(spark, scratch_dir, 1) == first
@@ -136,6 +138,33 @@ def test_languages_of_held_out_texts(spark):
     assert {r["doc_id"]: r["lang_pred"] for r in language.identify_languages(table, model).collect()} == {1: "de", 2: "en", 3: "und", 4: "und", 5: "und"}
 
 
+def test_second_run_keeps_the_stored_slot_map(spark, scratch_dir):
+    table = spark.range(2000).select(F.col("id").alias("doc_id"), F.expr("repeat('x', int(id % 90))").alias("text"))
+    table.write.parquet(f"{scratch_dir}/documents.parquet")
+    place = lambda: {r["doc_id"]: r["shard"] for r in queries.sharded_documents(spark, scratch_dir).collect()}
+    before = place()
+    assert place() == before
+    added = spark.range(2000, 2100).select(F.col("id").alias("doc_id"), F.lit("y" * 700).alias("text"))
+    added.write.mode("append").parquet(f"{scratch_dir}/documents.parquet")
+    rows = queries.sharded_documents(spark, scratch_dir).collect()
+    sizes = Counter()
+    for r in rows:
+        sizes[r["shard"]] += r["size"]
+    assert len(sizes) == 24 and max(sizes.values()) < 1.05 * min(sizes.values())
+    assert 0 < sum(before[r["doc_id"]] != r["shard"] for r in rows if r["doc_id"] < 2000) < 700
+
+
+def test_rare_language_keeps_its_words(spark):
+    # Made-up words: 3,000 documents of one language, three of another with the same letters.
+    rng = np.random.default_rng(1)
+    common, rare = (["".join(rng.choice(list("abcdeilnorst"), 6)) for _ in range(n)] for n in (6000, 30))
+    taught = [(" ".join(rng.choice(common, 20)), "xx") for _ in range(3000)] + [(" ".join(rng.permutation(rare)), "yy") for _ in range(3)]
+    model = language.fit_languages(spark.createDataFrame(taught, "text string, lang string"), documents=500)
+    assert all(word in model.terms[0] for word in rare)
+    table = spark.createDataFrame([(1, " ".join(rare[:8])), (2, " ".join(common[:8]))], "doc_id long, text string")
+    assert {r["doc_id"]: r["lang_pred"] for r in language.identify_languages(table, model).collect()} == {1: "yy", 2: "xx"}
+
+
 def test_toxicity_tolerates_inserted_characters(spark):
     # Made-up texts: random words, and an insult in every third of them.
     rng = np.random.default_rng(0)
