@@ -80,6 +80,24 @@ def activity_before(moments: DataFrame, sessions: DataFrame, keep: list[str], at
                         "minutes_sum", "pay_fail_sum", "support_sum", "add_on_sum")
 
 
+def daily_active(sessions: DataFrame, bits: int = 14) -> DataFrame:
+    """One row per day: a sketch of the customers active on it, from which any period can be counted.
+
+    A sketch takes at most ``2 ** bits`` bytes and its counts are off by about
+    ``1 / 2 ** (bits / 2)``, whatever the number of customers.
+    """
+    known = sessions.where("customer_id is not null and timestamp is not null")
+    return known.groupBy(F.to_date("timestamp").alias("day")).agg(F.hll_sketch_agg("customer_id", bits).alias("customers"))
+
+
+def active_customers(daily: DataFrame, periods: dict[str, int]) -> DataFrame:
+    """Distinct active customers of the periods that end on each day of ``daily``; each period has a name and a length in days."""
+    reach = daily.select(F.col("day").alias("_from"), "customers", F.explode(F.sequence(F.lit(0), F.lit(max(periods.values()) - 1))).alias("_later"))
+    ended = reach.withColumn("day", F.date_add("_from", F.col("_later"))).join(daily.select("day"), "day", "left_semi")
+    counts = [F.hll_sketch_estimate(F.hll_union_agg(F.when(F.col("_later") < days, F.col("customers")))).alias(name) for name, days in periods.items()]
+    return ended.groupBy("day").agg(*counts)
+
+
 # Spells ------------------------------------------------------------------------
 
 SPELL_SCHEMA = ("customer_id bigint, spell_start timestamp, spell_end timestamp, sessions bigint, payment_failure int, "

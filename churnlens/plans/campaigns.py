@@ -18,6 +18,8 @@ from churnlens.sources.tables import CAMPAIGNS, read_table
 
 ECON = DEFAULT_ECONOMICS
 TOP_K = 1000
+# Days in which a customer should hear from one campaign only.
+QUIET_DAYS = 30
 
 
 def _results(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,3 +97,13 @@ def evaluate_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
     auc = write_table(C.qini_auc(qini), output_path(spark, "campaign_eval", "uplift_summary"))
     versions = results.select("model_version").distinct()
     return C.campaign_summary(versions, best, auc)
+
+
+def overlapping_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Contacts that reached a customer within 30 days of an earlier one, with the last one before; written.
+
+    Campaign managers see here which campaigns call the same people.
+    """
+    contacts = _results(spark, data_dir).where("treatment = 1").select("result_id", "customerID", "campaign", "scored_at").distinct()
+    history = C.contact_history(contacts, QUIET_DAYS).where("contacts_before > 0")
+    return write_table(history, output_path(spark, "overlapping_contacts"))
