@@ -98,6 +98,23 @@ def active_customers(daily: DataFrame, periods: dict[str, int]) -> DataFrame:
     return ended.groupBy("day").agg(*counts)
 
 
+def longest_failure_runs(sessions: DataFrame) -> DataFrame:
+    """Each customer's longest run of sessions with a failed payment, without one that went through in between.
+
+    Sessions of the same time count as one, failed if any of them did. The
+    failures of a run share the number of other sessions before them, so runs are
+    groups of a running count, also where a customer's sessions fill many tasks.
+    Of equally long runs the latest counts; customers without a failure are left out.
+    """
+    moments = sessions.where("customer_id is not null and timestamp is not null").groupBy("customer_id", "timestamp").agg(
+        F.coalesce(F.max("payment_failure"), F.lit(0)).alias("_failed"))
+    counted = ranked_scan(moments, [F.col("timestamp").asc()], ["customer_id"], sums={"_others": 1 - F.col("_failed")}, size_col=None)
+    runs = counted.where("_failed = 1").groupBy("customer_id", "_others").agg(
+        F.count(F.lit(1)).alias("failures"), F.min("timestamp").alias("first_failure"), F.max("timestamp").alias("last_failure"))
+    return runs.groupBy("customer_id").agg(F.max(F.struct("failures", "last_failure", "first_failure")).alias("_run")).select(
+        "customer_id", "_run.failures", "_run.first_failure", "_run.last_failure")
+
+
 # Spells ------------------------------------------------------------------------
 
 SPELL_SCHEMA = ("customer_id bigint, spell_start timestamp, spell_end timestamp, sessions bigint, payment_failure int, "

@@ -128,14 +128,19 @@ def predict_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recommendations(records: DataFrame, model: TR.Ensemble, value: float = VALUE, cost: float = COST,
-                    keep: tuple[str, ...] = ("request_id", "customer_id")) -> DataFrame:
-    """Contact when p * value - cost > 0; both expected profits, the rule and the version."""
+                    keep: tuple[str, ...] = ("request_id", "customer_id"), min_risk: float = 0.0) -> DataFrame:
+    """Contact when p * value - cost > 0; both expected profits, the rule and the version.
+
+    With ``min_risk`` customers below that churn probability are left in peace,
+    whatever profit is expected, and the rule says so.
+    """
     p = _risk(records, model)
     scored = records.select(*keep, p.alias("churn_probability"))
     profit = F.lit(float(value)) * F.col("churn_probability") - F.lit(float(cost))
+    rule = f"{DECISION_RULE} and p_churn >= {min_risk}" if min_risk > 0 else DECISION_RULE
     return scored.select(
-        *keep, "churn_probability", (profit > 0).alias("recommend_contact"),
-        F.lit(DECISION_RULE).alias("decision_rule"), profit.alias("expected_profit_if_contact"),
+        *keep, "churn_probability", ((profit > 0) & (F.col("churn_probability") >= min_risk)).alias("recommend_contact"),
+        F.lit(rule).alias("decision_rule"), profit.alias("expected_profit_if_contact"),
         F.lit(0.0).alias("expected_profit_if_no_contact"), F.lit(model.version).alias("model_version"),
     )
 

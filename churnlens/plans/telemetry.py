@@ -62,3 +62,8 @@ def active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     daily = write_table(S.daily_active(read_table(spark, data_dir, SESSIONS)), output_path(spark, "daily_active_customers"))
     return S.active_customers(daily, {"active_day": 1, "active_week": 7, "active_month": 30})
+
+
+def payment_failure_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often in a row each customer's payment failed, at most: whom to offer another way to pay; written."""
+    return write_table(S.longest_failure_runs(read_table(spark, data_dir, SESSIONS)), output_path(spark, "payment_failure_runs"))

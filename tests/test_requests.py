@@ -78,3 +78,10 @@ def test_scores_and_decisions(spark, folder):
     ids, decided = by_request(scoring.recommend_actions(spark, folder))
     assert ids == [1, 1, 2] and decided[1]["recommend_contact"] and not decided[2]["recommend_contact"]
     assert decided[2]["expected_profit_if_contact"] == pytest.approx(100 / (1 + math.exp(3.5)) - 5)
+
+
+def test_customers_below_the_least_risk_are_not_contacted(spark, folder):
+    records, model = scoring._valid_records(spark, folder), scoring._model(spark, folder, scoring.CHURN_MODEL)
+    for least, contacted in ((0.8, True), (0.9, False)):  # the first request has a risk of 0.82
+        _, decided = by_request(scoring.recommendations(records, model, min_risk=least))
+        assert decided[1]["recommend_contact"] == contacted and decided[1]["decision_rule"].endswith(f"and p_churn >= {least}")

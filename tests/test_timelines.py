@@ -7,6 +7,7 @@ import pytest
 
 from churnlens.functions.timelines import last_known
 from churnlens.operators.campaign import contact_history
+from churnlens.operators.sessions import longest_failure_runs
 from churnlens.plans import reference_sql, telemetry
 
 from .compare import assert_same_rows, duck_rows
@@ -43,9 +44,16 @@ def test_contacts_of_one_customer(spark):
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
-def test_risk_at_session(spark, scale):
+@pytest.mark.parametrize("name", ["risk_at_session", "payment_failure_runs"])
+def test_matches_reference_sql(spark, scale, name):
     folder = data_dir(scale)
-    assert_same_rows(telemetry.risk_at_session(spark, folder), folder, reference_sql.load("risk_at_session"))
+    assert_same_rows(getattr(telemetry, name)(spark, folder), folder, reference_sql.load(name))
+
+
+def test_failures_in_a_row_count_once_over_all_tasks(spark):
+    rows = [("a", START + dt.timedelta(hours=i), int(i not in (5, 900))) for i in range(1000)] + [("b", START, 0), ("b", None, 1), (None, START, 1)]
+    found = longest_failure_runs(spark.createDataFrame(rows, "customer_id string, timestamp timestamp, payment_failure int")).collect()
+    assert [tuple(r) for r in found] == [("a", 894, START + dt.timedelta(hours=6), START + dt.timedelta(hours=899))]
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
