@@ -72,11 +72,12 @@ def _tokenise(docs: DataFrame, tokenizer: str, end_id: int, id_col: str, text_co
     end = np.array([end_id], "<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, pack = _tokenizer(tokenizer).encode, zstandard.ZstdCompressor(level=1).compress
+        encode, pack = _tokenizer(tokenizer).encode_all, zstandard.ZstdCompressor(level=1).compress
         for batch in batches:
+            encoded = encode(batch.column(1))
             for at in range(0, batch.num_rows, 512):
                 part = batch.slice(at, 512)
-                ids = [encode(text or "") + end for text in part.column(1).to_pylist()]
+                ids = [i + end for i in encoded[at : at + 512]]
                 places = curve_places([np.frombuffer(i, "<u4") for i in ids])
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), pa.array(places), pa.array([len(i) // 4 for i in ids], pa.int64()), pa.array(map(pack, ids), pa.binary())],

@@ -5,10 +5,11 @@ import os
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from churnlens.llm import chat, exact_dedup, html_text, language, mixing, packing, queries, sharding, simhash, toxicity, vectors
+from churnlens.llm import chat, exact_dedup, html_text, language, mixing, packing, queries, sharding, simhash, tokens, toxicity, vectors
 from churnlens.llm.components import connected_components
 
 DOCS = "doc_id long, text string, source string, size long, kept string, norm string"
@@ -295,6 +296,19 @@ def test_long_white_space_is_packed(spark):
     assert b"".join(p["ids"] for p in pieces) == np.array([*Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids, 1], "<u4").tobytes()
 
 
+@pytest.mark.parametrize("block", [500, 16 << 20])
+def test_texts_encoded_together_have_the_ids_of_each_alone(monkeypatch, block):
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    monkeypatch.setattr(tokens, "BLOCK_BYTES", block)
+    signs = ["a", "the", " ", " ", " ", "  ", "\n", "\t", "\xa0", "\u3000", "\x85", "'s", "12", "é", "日本", "<|endoftext|>"]
+    texts = ["".join(np.random.default_rng(i).choice(signs, i % 15)) for i in range(3000)] + [None, "\n" * 12_000 + "x", "x y " * 900]
+    reference = Tokenizer.from_file(path)
+    expected = [np.array(reference.encode(t or "", add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
+    assert tokens.WordTokenizer(path).encode_all(pa.array(texts)) == expected
+
+
 def test_new_shard_is_filled_though_the_fullest_has_nothing_to_give():
     slot_bytes = [100, 20, 30]
     assert set(sharding.rebalance(sharding.SlotMap(1, (0, 1, 1)), slot_bytes, 3).shards) == {0, 1, 2}
