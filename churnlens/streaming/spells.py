@@ -7,10 +7,10 @@ row without sessions for every stored one that no longer starts where it did.
 Joining pieces gives the same spells in any order, so late sessions lengthen a
 spell or join two of them like any others, however late they are.
 
-Each session time must count once though log lines repeat. Spark's stateful
-deduplication lets every time and every flag of a time through once for the
-whole stream. Its state is spread by customer and time, so a busy customer
-doesn't make a hot spot.
+Each session time must count once though log lines repeat. So the distinct times
+of every micro-batch are stored, and a time counts in the first batch that has
+it. They are compared by customer and time, so a busy customer doesn't make a hot
+spot, and a batch reads only the stored times between its own first and last.
 """
 
 from __future__ import annotations
@@ -24,20 +24,25 @@ from pyspark.sql.streaming import StreamingQuery
 
 from churnlens.operators import sessions as S
 from churnlens.sources.tables import SESSIONS_SCHEMA
-from churnlens.streaming.sinks import SUMMARY_EVERY, batch_folder, current_keeper, current_rows, write_batch
+from churnlens.streaming.sinks import SUMMARY_EVERY, batch_folder, current_keeper, current_rows, read_batches, write_batch
 
 VISIT_GAP = 30 * 60
 _FACTS = ["payment_failure", "support_ticket", "add_on_click"]
 _STORED = S.SPELL_SCHEMA
+MOMENTS_SCHEMA = "customer_id bigint, timestamp timestamp, payment_failure int, support_ticket int, add_on_click int"
 
 
-def new_moments(sessions: DataFrame) -> DataFrame:
-    """Session times of a stream with their flags; over the whole stream each time counts one session."""
-    facts = F.array_compact(F.array(F.lit("sessions"), *[F.when(F.col(f) == 1, F.lit(f)) for f in _FACTS]))
-    known = sessions.where("customer_id is not null and timestamp is not null").select("customer_id", "timestamp", F.explode(facts).alias("fact"))
-    new = known.dropDuplicates(["customer_id", "timestamp", "fact"])
-    return new.select("customer_id", "timestamp", (F.col("fact") == "sessions").cast("long").alias("sessions"),
-                      *[(F.col("fact") == f).cast("int").alias(f) for f in _FACTS])
+def new_moments(sessions: DataFrame, sink: str, batch_id: int) -> DataFrame:
+    """The distinct session times of a batch with their flags, stored in ``sink``; ``sessions`` is 0 for those that an earlier batch had."""
+    flags = [F.max(F.coalesce((F.col(f) == 1).cast("int"), F.lit(0))).alias(f) for f in _FACTS]
+    known = sessions.where("customer_id is not null and timestamp is not null")
+    write_batch(known.groupBy("customer_id", "timestamp").agg(*flags), sink, batch_id)
+    log = read_batches(sessions.sparkSession, sink, MOMENTS_SCHEMA).where(F.col("batch_id") <= batch_id)
+    own = F.col("batch_id") == batch_id
+    first, last = log.where(own).agg(F.min("timestamp"), F.max("timestamp")).first()
+    times = log.where(F.col("timestamp").between(F.lit(first), F.lit(last))).groupBy("customer_id", "timestamp").agg(
+        F.min("batch_id").alias("_first"), F.max("batch_id").alias("_last"), *[F.max(F.when(own, F.col(f))).alias(f) for f in _FACTS])
+    return times.where(F.col("_last") == batch_id).select("customer_id", "timestamp", (F.col("_first") == batch_id).cast("long").alias("sessions"), *_FACTS)
 
 
 def newest(log: DataFrame) -> DataFrame:
@@ -69,7 +74,6 @@ def spell_keeper(sink: str, gap_seconds: int, summary_every: int = SUMMARY_EVERY
 
     def process(moments: DataFrame, batch_id: int) -> None:
         spark, folder = moments.sparkSession, os.path.join(sink, "pieces")
-        # Stored first: the state behind the moments must be read only once.
         write_batch(S.session_pieces(moments, gap_seconds), folder, batch_id)
         pieces = spark.read.schema(_STORED).parquet(batch_folder(folder, batch_id))
         keep(spell_changes(current_rows(spark, sink, _STORED, newest, before=batch_id), pieces, gap_seconds), batch_id)
@@ -77,13 +81,19 @@ def spell_keeper(sink: str, gap_seconds: int, summary_every: int = SUMMARY_EVERY
     return process
 
 
+def visit_keeper(sink: str, gap_seconds: int = VISIT_GAP, summary_every: int = SUMMARY_EVERY) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function like :func:`spell_keeper` for session rows, each time of which counts once."""
+    keep = spell_keeper(sink, gap_seconds, summary_every)
+    return lambda sessions, batch_id: keep(new_moments(sessions, os.path.join(sink, "moments"), batch_id), batch_id)
+
+
 def start_visits(spark: SparkSession, landing: str, sink: str, checkpoint: str, files_per_batch: int | None = None,
                  available_now: bool = True, gap_seconds: int = VISIT_GAP, summary_every: int = SUMMARY_EVERY) -> StreamingQuery:
     """Keep each customer's visits in ``sink`` for the session files in ``landing``; a restart resumes from ``checkpoint``."""
     reader = spark.readStream.schema(SESSIONS_SCHEMA)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", int(files_per_batch))
-    writer = (new_moments(reader.parquet(landing)).writeStream.foreachBatch(spell_keeper(sink, gap_seconds, summary_every))
+    writer = (reader.parquet(landing).writeStream.foreachBatch(visit_keeper(sink, gap_seconds, summary_every))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()

@@ -80,6 +80,15 @@ def test_a_batch_that_comes_again_changes_nothing(spark, scratch_dir):
     assert sorted(map(tuple, lapses.open_cases(spark, scratch_dir).collect())) == before
 
 
+def test_visits_keep_no_state_between_batches(spark, scratch_dir):
+    keep = spells.visit_keeper(scratch_dir)
+    batches = [made_up_sessions(seed) for seed in (1, 2)]
+    for number in (0, 1, 1):  # the last batch comes again, and half of the first is repeated in it
+        keep(spark.createDataFrame(batches[number] + batches[0][: number * 100], SESSIONS_SCHEMA), number)
+    expected = [r[:7] for r in runs(batches[0] + batches[1], dt.timedelta(minutes=30))]
+    assert sorted(map(tuple, spells.current_visits(spark, scratch_dir).collect())) == expected
+
+
 def test_outcomes_follow_requests_in_any_order(spark, scratch_dir):
     rng = random.Random(2)  # requests and results made up for the test
     hour = dt.timedelta(hours=1)
