@@ -56,11 +56,11 @@ def case_keeper(sink: str, away_seconds: int, summary_every: int = SUMMARY_EVERY
         write_batch(sessions.agg(F.max("timestamp").alias("latest")), clock, batch_id)
         keep_spells(_moments(sessions), batch_id)
         latest = read_batches(spark, clock, "latest timestamp").agg(F.max("latest")).first()[0]
-        due = due_cases(spells.current_spells(spark, spell_sink), latest, away_seconds)
-        known = current_rows(spark, cases, CASES_SCHEMA, newest, before=batch_id)
-        key = ["customer_id", "failed_at"]
-        withdrawn = known.join(due, key, "left_anti").withColumn("lapsed", F.lit(False))
-        keep_cases(due.join(known, key, "left_anti").unionByName(withdrawn), batch_id)
+        due = due_cases(spells.spell_ends(spark, spell_sink), latest, away_seconds)
+        known = current_rows(spark, cases, CASES_SCHEMA, newest, before=batch_id).select("customer_id", "failed_at", F.col("due_at").alias("_known"))
+        # What is on one side only is new or withdrawn; one join finds both, so the spells are put together once.
+        changed = due.join(known, ["customer_id", "failed_at"], "full").where("lapsed is null or _known is null")
+        keep_cases(changed.select("customer_id", "failed_at", F.coalesce("due_at", "_known").alias("due_at"), F.col("lapsed").isNotNull().alias("lapsed")), batch_id)
 
     return process
 

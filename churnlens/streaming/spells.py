@@ -16,7 +16,8 @@ spot, and a batch reads only the stored times between its own first and last.
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,9 +46,11 @@ def new_moments(sessions: DataFrame, sink: str, batch_id: int) -> DataFrame:
     return times.where(F.col("_last") == batch_id).select("customer_id", "timestamp", (F.col("_first") == batch_id).cast("long").alias("sessions"), *_FACTS)
 
 
-def newest(log: DataFrame) -> DataFrame:
-    """The spells of a log of changes: the last row for each customer and start, unless it says that no spell starts there."""
-    rest = [c.split()[0] for c in _STORED.split(", ")][2:]
+def newest(log: DataFrame, rest: Sequence[str] = tuple(c.split()[0] for c in _STORED.split(", "))[2:]) -> DataFrame:
+    """The spells of a log of changes: the last row for each customer and start, unless it says that no spell starts there.
+
+    ``rest`` names the columns besides these two, ``sessions`` among them.
+    """
     last = log.groupBy("customer_id", "spell_start").agg(F.max_by(F.struct(*rest), "batch_id").alias("s"))
     return last.select("customer_id", "spell_start", "s.*").where("sessions > 0")
 
@@ -104,6 +107,11 @@ def current_spells(spark: SparkSession, sink: str) -> DataFrame:
     return current_rows(spark, sink, _STORED, newest)
 
 
+def spell_ends(spark: SparkSession, sink: str) -> DataFrame:
+    """When each spell ended and whether a payment failed then; leaves out the rest, so that less is moved than for :func:`current_spells`."""
+    return current_rows(spark, sink, _STORED, partial(newest, rest=("spell_end", "sessions", "end_failure")))
+
+
 def current_visits(spark: SparkSession, sink: str) -> DataFrame:
     """The visits that :func:`start_visits` keeps."""
     return current_spells(spark, sink).select(

@@ -105,3 +105,12 @@ def test_outcomes_follow_requests_in_any_order(spark, scratch_dir):
         scored_at, result, treatment, churned = after[0] if after else (None,) * 4
         expected.append((i, customer, at, p, result, scored_at, treatment, churned))
     assert sorted(map(tuple, outcomes.request_outcomes(spark, sink).collect())) == expected and any(e[4] for e in expected)
+
+
+def test_a_batch_puts_the_stored_spells_together_once_for_its_cases(spark, scratch_dir, monkeypatch, capsys):
+    changes = []
+    monkeypatch.setattr(lapses, "current_keeper", lambda *args: lambda batch, batch_id: changes.append(batch))
+    lapses.case_keeper(scratch_dir, lapses.AWAY)(spark.createDataFrame(made_up_sessions(1), SESSIONS_SCHEMA), 0)
+    changes[0].explain()
+    scans = [line for line in capsys.readouterr().out.splitlines() if "FileScan" in line and "spell_start" in line]
+    assert len(scans) == 1 and changes[0].where("lapsed").count() > 0
