@@ -9,6 +9,7 @@ import tempfile
 import pytest
 
 from churnlens.plans import scoring
+from churnlens.sources import records
 from churnlens.sources.tables import REQUESTS_SCHEMA
 
 BODY = {"customerID": " A", "tenure": 10, "MonthlyCharges": 70.5, "TotalCharges": "705", "Contract": "Month-to-month", "InternetService": "DSL",
@@ -85,3 +86,16 @@ def test_customers_below_the_least_risk_are_not_contacted(spark, folder):
     for least, contacted in ((0.8, True), (0.9, False)):  # the first request has a risk of 0.82
         _, decided = by_request(scoring.recommendations(records, model, min_risk=least))
         assert decided[1]["recommend_contact"] == contacted and decided[1]["decision_rule"].endswith(f"and p_churn >= {least}")
+
+
+def test_bodies_of_other_kinds(spark):
+    bodies = {1: "{}", 2: "[1]", 3: '"text"', 4: "null", 5: None, 6: json.dumps(BODY | {"SeniorCitizen": True, "gender": {"a": 1}, "TechSupport": [1], "tenure": 1e3})}
+    requests = spark.createDataFrame(list(bodies.items()), "request_id int, payload string")
+    found = {r["request_id"]: r["reasons"] for r in records.validation_report(requests).collect()}
+    assert found == {1: sorted(records.REQUIRED), **dict.fromkeys((2, 3, 4, 5), ["payload"]), 6: ["SeniorCitizen", "TechSupport", "gender"]}
+
+
+def test_body_is_gone_through_once(spark):
+    requests = spark.createDataFrame([(1, json.dumps(BODY))], "request_id int, payload string")
+    plan = records.with_body(requests)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("parseJson") == 1 and "variant_get" not in plan
